@@ -37,12 +37,13 @@ clean AS (
 )"""
 
 
-def with_clean(body: str) -> str:
+def with_clean(body: str, recursive: bool = False) -> str:
     """Reference SQL: the clean-row CTEs followed by more CTEs or the final SELECT."""
     body = body.strip()
+    head = "WITH RECURSIVE " if recursive else "WITH "
     if body.upper().startswith("SELECT"):
-        return "WITH " + CLEAN_ROWS_SQL.strip() + "\n" + body
-    return "WITH " + CLEAN_ROWS_SQL.strip() + ",\n" + body
+        return head + CLEAN_ROWS_SQL.strip() + "\n" + body
+    return head + CLEAN_ROWS_SQL.strip() + ",\n" + body
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:

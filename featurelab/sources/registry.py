@@ -116,3 +116,10 @@ def load_models(models: DataFrame, model_vectors: DataFrame, kinds: list[str] |
 
 def model_table(models: DataFrame, kinds: list[str]) -> DataFrame:
     return models.filter(F.col("kind").isin(kinds))
+
+
+def load_tree_rows(tree_nodes: DataFrame, model_id: str) -> list[tuple]:
+    """(tree_id, node_id, depth, feature, threshold, leaf_label) of one tree or forest model."""
+    nodes = tree_nodes.filter(F.col("model_id") == model_id).dropDuplicates(["tree_id", "node_id"])
+    rows = collect_small(nodes.select("tree_id", "node_id", "depth", "feature", "threshold", "leaf_label"), what="tree_nodes")
+    return [tuple(r) for r in rows]
