@@ -50,8 +50,12 @@ def running_sums(
     """Add ``<col><suffix>``: the sum of ``col`` over rows of the same group with ``order_col`` <= this row's.
 
     ``order_col`` must be unique inside a group (aggregate first). The
-    running sum includes the row itself.
+    running sum includes the row itself. With ``buckets <= 1`` (groups known
+    to be small) a plain window is used.
     """
+    if buckets <= 1:
+        w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+        return df.select("*", *[F.sum(c).over(w).alias(c + suffix) for c in value_cols])
     b = ordered_buckets(df, keys, order_col, buckets)
     inner = Window.partitionBy(*keys, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     for c in value_cols:
