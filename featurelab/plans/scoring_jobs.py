@@ -274,7 +274,7 @@ def random_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("obs_id", linear_projection(matrix, F.col("features")).alias("projected"))
 
 
-def random_projection_fit_transform(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 42) -> DataFrame:
+def random_projection_table(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 42) -> DataFrame:
     """Every feature set's clean rows projected to ``k`` dimensions with a seeded Gaussian matrix.
 
     The fit reads only each set's dim, so the matrices are built from the
@@ -290,11 +290,12 @@ def random_projection_fit_transform(spark: SparkSession, data_dir: str, k: int =
     return rows.select("obs_id", "feature_set", proj.alias("projected"))
 
 
-def write_random_projection(spark: SparkSession, data_dir: str, out_root: str, k: int = 2, seed: int = 42) -> str:
-    """Write the projected table partitioned by feature_set as a new committed version."""
-    from featurelab.sources.tables import write_versioned
+def random_projection_fit_transform(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 42) -> DataFrame:
+    """Write the projected table partitioned by feature_set as a new committed version and return it."""
+    from featurelab.sources.tables import new_run_path, write_versioned
 
-    return write_versioned(random_projection_fit_transform(spark, data_dir, k, seed), out_root, ["feature_set"])
+    path = write_versioned(random_projection_table(spark, data_dir, k, seed), new_run_path(spark, "random_projection_fit_transform"), ["feature_set"])
+    return spark.read.parquet(path).select("obs_id", "feature_set", "projected")
 
 
 # ---------------------------------------------------------------- SVMs
