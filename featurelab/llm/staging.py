@@ -27,3 +27,10 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def fold(key: str, folds: int) -> Column:
     """A stable fold number from 0 to ``folds - 1`` for each key."""
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = 50_000, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(text, label)`` of at most ``rows`` labelled keys, drawn by a hash; of repeated labels the largest counts."""
+    known = labels.where(F.col(label).isNotNull()).groupBy(key).agg(F.max(label).alias("label"))
+    drawn = known.orderBy(F.xxhash64(key), key).limit(rows)
+    return docs.select(key, text).join(F.broadcast(drawn), key).select(F.col(text).alias("text"), "label")
