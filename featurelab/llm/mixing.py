@@ -63,10 +63,10 @@ def mix_sources(
     Returns one row per input row: ``key``, ``size`` (words), ``source``, ``source_size``, ``target``, ``copies``,
     ``taken`` (``copies * size``) and ``shards`` (the output shard of each copy). Documents stay whole. The
     last, partial pass over a source takes whole blocks in order, and documents of one more until the target is
-    nearest. Null texts have size 0; a source without words has target 0. Reruns give the same mixture.
+    nearest; then one document that fits the remaining difference best is added or left out. Null texts have size 0; a source without words has target 0. Reruns give the same mixture.
     """
     block = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(blocks)).cast("int")
-    sized = stored(docs.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size")).withColumn("block", block), "mixing")
+    sized = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size")).withColumn("block", block), "mixing")
     in_blocks = stored(sized.groupBy("source", "block").agg(F.sum("size").alias("words")), "mixing")
     targets = source_targets(in_blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0).cast("int")
@@ -89,8 +89,19 @@ def mix_sources(
     inside = Window.partitionBy("source", "block").orderBy(F.xxhash64("key", F.lit(seed + 1)), "key", "size")
     drawn = rows.where("part").withColumn("middle", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2)
     extra = drawn.withColumn("extra", (F.col("middle") <= F.col("gap")).cast("int")).drop("middle")
-    copies = F.col("passes") + F.col("extra")
-    return rows.where("not part").withColumn("extra", F.col("whole").cast("int")).unionByName(extra).select(
+    chosen = stored(rows.where("not part").withColumn("extra", F.col("whole").cast("int")).unionByName(extra), "mixing")
+
+    # what one more or one less document of the last pass can mend
+    error = chosen.groupBy("of").agg((F.first("target") - F.sum((F.col("passes") + F.col("extra")) * F.col("size"))).alias("missing"))
+    swaps = chosen.where(f"passes + 1 <= {int(most)}").select("of", "row", "size", "extra").withColumnRenamed("of", "source").join(error, F.col("source").eqNullSafe(F.col("of")))
+    change = F.when(F.col("extra") == 0, 1).otherwise(-1)
+    after = F.abs(F.col("missing") - change * F.col("size"))
+    mended = swaps.where(after < F.abs("missing")).groupBy("source").agg(F.min(F.struct(after.alias("after"), F.col("row"), change.alias("change"))).alias("best"))
+    final = chosen.join(mended.select("best.row", "best.change"), "row", "left")
+    copies = F.col("passes") + F.col("extra") + F.coalesce("change", F.lit(0))
+    # a document added last may have no slot of its own
+    spare = F.array(F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << levels)).cast("int"))
+    return final.select(
         F.col("key").alias(key), "size", "source", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).cast("long").alias("taken"),
-        F.slice(F.coalesce("shards", F.array().cast("array<int>")), F.lit(1), copies).alias("shards"),
+        F.slice(F.concat(F.coalesce("shards", F.array().cast("array<int>")), spare), F.lit(1), copies).alias("shards"),
     )

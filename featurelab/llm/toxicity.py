@@ -107,7 +107,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit_toxicity(labelled: DataFrame, chars: CharModel, text: str = "text", label: str = "label", evidence: float = 6.0) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, chars: CharModel, text: str = "text", label: str = "label", evidence: float = 12.0) -> ToxicityModel:
     """Weigh words by the documents with labels 0 and 1 that hold them.
 
     A word counts if it is more frequent in toxic documents and its log-likelihood ratio is at least ``evidence``.
@@ -131,7 +131,7 @@ def fit_toxicity(labelled: DataFrame, chars: CharModel, text: str = "text", labe
     share = (a + b) / max(bad + good, 1)
     ratio = 2 * (a * np.log(a / np.maximum(share * bad, 1e-9)) + b * np.log(np.maximum(b, 1e-9) / np.maximum(share * good, 1e-9)))
     weight = np.log((a + 0.5) / (bad + 1)) - np.log((b + 0.5) / (good + 1))
-    counted = (ratio >= evidence) & (weight > 1.5)
+    counted = (ratio >= evidence) & (weight > 2)
     return ToxicityModel(Restorer(chars), dict(zip(own["word"][counted], weight[counted].tolist())), float(np.log((bad + 1) / (good + 1)) - 1))
 
 
