@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.llm.charlm import SPACE, CharModel
+from featurelab.llm.staging import stored
 
 # letters that a sign may stand for
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
@@ -55,22 +56,24 @@ class Restorer:
 
     def _read(self, raw: str) -> str:
         word = raw.strip(EDGES).lower()
-        if word.isalpha() and not re.search(r"(.)\1\1", word):
+        if word.isalpha() and not re.search(r"(.)\1\1", word) and not re.match(r"[$@!|+]\w", raw):
             return word
         # a sign at the edge may be a letter, so only plain marks are cut before decoding
-        word = raw.strip(".,;:?\"'").lower()
+        word = raw.strip(".,;:?\"'").rstrip("!.,;:?").lower()
         letters = sum(c.isalpha() for c in word)
-        if len(word) > LONGEST or letters < 2 or re.search(r"[#%&=<>/\\]|([$*!|])\1", word) or 2 * letters < len([c for c in word if c not in SEPARATORS]):
+        if len(word) > LONGEST or letters < 2 or re.search(r"[#%&=<>/\\]|([$*!|])\1", word) or 3 * letters < len([c for c in word if c not in SEPARATORS]):
             return raw.strip(EDGES).lower()
         return self.decode(word)
 
     def decode(self, word: str) -> str:
-        """The cheapest reading; states of the search are the last three letters and the sign read last."""
-        states = {(SPACE, 0): (0.0, "")}
+        """The cheapest reading; states of the search are the last three letters."""
+        # two equal letters are spelling, three are not
+        repeats = {i for run in re.finditer(r"(.)\1\1+", word) for i in range(run.start() + 1, run.end())}
+        states = {SPACE: (0.0, "")}
         for place, sign in enumerate([*word, " "]):
             last = place == len(word)
             steps = []
-            for (context, _), (cost, text) in states.items():
+            for context, (cost, text) in states.items():
                 if last:
                     steps.append((context, SPACE, cost, text))
                     continue
@@ -80,15 +83,15 @@ class Restorer:
                     steps.append((context, ord(letter), cost + SWAP, text + letter))
                 if sign in SEPARATORS:
                     steps.append((context, None, cost, text))
-                elif place and sign == word[place - 1]:
+                elif place in repeats:
                     steps.append((context, None, cost + DROP_REPEAT, text))
                 elif not sign.isalpha():
                     steps.append((context, None, cost + KEEP_SIGN, text))
             keys = np.array([(c << 16 | (x or 0)) & 0xFFFFFFFFFFFFFFFF for c, x, _, _ in steps], np.uint64)
             prices = self.chars.cost(keys)[:, 0] if self.chars.groups else np.zeros(len(steps))
-            found: dict[tuple[int, int], tuple[float, str]] = {}
+            found: dict[int, tuple[float, str]] = {}
             for (context, code, cost, text), key, price in zip(steps, keys.tolist(), prices.tolist()):
-                state = (context if code is None else key & 0xFFFFFFFFFFFF, 0)
+                state = context if code is None else key & 0xFFFFFFFFFFFF
                 total = cost if code is None else cost + price
                 if state not in found or (total, text) < found[state]:
                     found[state] = (total, text)
@@ -111,28 +114,41 @@ def fit_toxicity(labelled: DataFrame, chars: CharModel, text: str = "text", labe
     """Weigh words by the documents with labels 0 and 1 that hold them.
 
     A word counts if it is more frequent in toxic documents and its log-likelihood ratio is at least ``evidence``.
-    Words are counted on Spark; only those that count reach the driver.
+    Words are counted on Spark; those of two or more toxic documents reach the driver, so pass a bounded sample.
     """
     shared = labelled.sparkSession.sparkContext.broadcast(Restorer(chars))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [["", *sorted(shared.value.words(t or ""))] for t in batch["text"]]
-            yield pd.DataFrame({"label": batch["label"], "word": words}).explode("word")
+            yield pd.DataFrame({"label": batch["label"], "words": [sorted(shared.value.words(t or "")) for t in batch["text"]]})
 
     rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).cast("string").alias("text")).where("label in (0, 1)")
-    # the empty word stands once in every document, so it counts them
-    counts = rows.mapInPandas(read, "label int, word string").groupBy("word").agg(F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good"))
-    counts = counts.where("word = '' or bad >= 2").toPandas()
-    every = counts[counts["word"] == ""]
-    bad, good = (int(every[c].iloc[0]) if len(every) else 0 for c in ("bad", "good"))
-    own = counts[counts["word"] != ""]
+    held = stored(rows.mapInPandas(read, "label int, words array<string>"), "toxicity")
+    sizes = {r["label"]: r["count"] for r in held.groupBy("label").count().collect()}
+    bad, good = sizes.get(1, 0), sizes.get(0, 0)
+    own = held.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good")).where("bad >= 2").toPandas()
     a, b = own["bad"].to_numpy(float), own["good"].to_numpy(float)
     share = (a + b) / max(bad + good, 1)
     ratio = 2 * (a * np.log(a / np.maximum(share * bad, 1e-9)) + b * np.log(np.maximum(b, 1e-9) / np.maximum(share * good, 1e-9)))
     weight = np.log((a + 0.5) / (bad + 1)) - np.log((b + 0.5) / (good + 1))
     counted = (ratio >= evidence) & (weight > 2)
-    return ToxicityModel(Restorer(chars), dict(zip(own["word"][counted], weight[counted].tolist())), float(np.log((bad + 1) / (good + 1)) - 1))
+    weights = dict(zip(own["word"][counted], weight[counted].tolist()))
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"label": batch["label"], "total": [sum(weights.get(w, 0.0) for w in words) for words in batch["words"]]})
+
+    totals = held.mapInPandas(add_up, "label int, total double").groupBy("total").agg(F.sum("label").alias("bad"), F.count("*").alias("n")).toPandas().sort_values("total")
+    return ToxicityModel(Restorer(chars), weights, -_best_cut(totals["total"].to_numpy(float), totals["bad"].to_numpy(float), totals["n"].to_numpy(float)))
+
+
+def _best_cut(total: np.ndarray, bad: np.ndarray, n: np.ndarray, least: float = 3.0) -> float:
+    """The sum of weights, at least ``least``, from which calling a document toxic errs least; of equal ones the middle."""
+    cuts = np.unique(np.r_[least, total[total > least]])
+    errors = np.array([bad[total < c].sum() + (n - bad)[total >= c].sum() for c in cuts])
+    best = int(errors.argmin())
+    below = total[total < cuts[best]]
+    return float(max(least, (cuts[best] + below.max()) / 2)) if len(below) else float(cuts[best])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:
