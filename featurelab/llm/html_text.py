@@ -145,7 +145,11 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     around = parsed.select("row", "body", host.alias("host"), F.explode(F.array_distinct(F.flatten("blocks.within"))).alias("mark"))
     recurring = around.select("host", "mark", "body").distinct().groupBy("host", "mark").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages).drop("n")
     deleted = around.join(recurring, ["host", "mark"]).groupBy("row").agg(F.collect_set("mark").alias("marks"))
+    # pages with nothing outside an article have nothing to delete, and are not shuffled
+    bare = F.size(F.flatten("blocks.within")) == 0
     kept = F.filter("blocks", lambda b: F.col("marks").isNull() | ~F.arrays_overlap(b["within"], F.col("marks")))
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
-    out = parsed.join(deleted, "row", "left").select(F.col("page").cast(pages.schema[key].dataType).alias(key), F.col("url").alias(url), text.alias("text"))
+    judged = parsed.where(~bare).join(deleted, "row", "left").select("page", "url", kept.alias("blocks"))
+    rows = parsed.where(bare).select("page", "url", "blocks").unionByName(judged)
+    text = F.array_join(F.transform("blocks", lambda b: b["text"]), "\n")
+    out = rows.select(F.col("page").cast(pages.schema[key].dataType).alias(key), F.col("url").alias(url), text.alias("text"))
     return out.withColumn("n_chars", F.length("text").cast("long"))
