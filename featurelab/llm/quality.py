@@ -101,7 +101,7 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label") -
 
     rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).cast("string").alias("text")).where("label in (0, 1)")
     found = rows.mapInPandas(measure, "label int, x array<double>").toPandas()
-    return fit_discriminant(np.array(found["x"].tolist(), float).reshape(len(found), -1), found["label"].to_numpy())
+    return fit_discriminant(np.array(found["x"].tolist(), float).reshape(len(found), len(text_statistics(""))), found["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QuadraticDiscriminant, text: str = "text", into: str = "score") -> DataFrame:
