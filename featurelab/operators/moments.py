@@ -23,6 +23,13 @@ from pyspark.sql import types as T
 from featurelab.sources.registry import guarded_broadcast
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on group keys, where null is a group like any other."""
+    renamed = right.select(*[F.col(k).alias(f"_own_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_own_{k}")) for k in keys]
+    return left.join(renamed, same, how).drop(*[f"_own_{k}" for k in keys])
+
+
 def vector_mean(df: DataFrame, keys: list[str], features: str = "features", count_name: str = "n_rows") -> DataFrame:
     """Per key: row count and element-wise mean vector (``mean``)."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
@@ -34,7 +41,7 @@ def vector_mean(df: DataFrame, keys: list[str], features: str = "features", coun
         .agg(F.sort_array(F.collect_list(F.struct("_j", "_m"))).alias("_p"))
         .select(*keys, F.transform("_p", lambda s: s["_m"]).alias("mean"))
     )
-    return counts.join(parts, keys, "left")
+    return join_groups(counts, parts, keys, "left")
 
 
 def vector_sum(df: DataFrame, keys: list[str], features: str = "features", weight: str | None = None) -> DataFrame:
@@ -81,7 +88,8 @@ def scatter_sums(df: DataFrame, keys: list[str], features: str = "features", mea
     """
     stats = means if means is not None else vector_mean(df, keys, features)
     mu = guarded_broadcast(stats.select(*keys, F.col("mean").alias("_mu")))
-    rows = df.select(*keys, F.col(features).alias("_x")).join(mu, keys)
+    rows = df.select(*keys, F.col(features).alias("_x"))
+    rows = join_groups(rows, mu, keys)
     key_fields = [f for f in df.schema.fields if f.name in keys]
     schema = T.StructType(
         [T.StructField(f.name, f.dataType) for f in key_fields]
