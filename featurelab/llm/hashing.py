@@ -29,5 +29,16 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each span ``symbols[start:end]``, the same wherever it stands."""
     up, down = powers(len(symbols))
-    sums = np.r_[np.uint64(0), np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * up[: len(symbols)])]
+    terms = np.add(symbols, np.uint64(1), dtype=np.uint64)
+    terms *= up[: len(symbols)]
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(terms, out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order; for short arrays much faster than ``np.unique``."""
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    return hashes[new]

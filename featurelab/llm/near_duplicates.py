@@ -18,18 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.llm.components import connected_components
-from featurelab.llm.hashing import mixed, span_hashes
+from featurelab.llm.hashing import distinct, mixed, span_hashes
 from featurelab.llm.staging import stored
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+IN_WORD = np.ones(256, bool)
+IN_WORD[[9, 10, 11, 12, 13, 32]] = False
 SIGNATURE = 128  # bytes of the signature that rules out unlike pairs
 
 
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word (A-Z in lower case); words end at spaces, tabs and line ends."""
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass").translate(LOWER), np.uint8)
-    word = (raw != 32) & ((raw < 9) | (raw > 13))
-    edges = np.flatnonzero(np.diff(np.r_[False, word, False]))
+    word = np.zeros(len(raw) + 2, bool)
+    word[1:-1] = IN_WORD[raw]
+    edges = np.flatnonzero(word[1:] != word[:-1])
     return span_hashes(raw, edges[::2], edges[1::2])
 
 
@@ -42,7 +45,7 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     out = np.full(runs, min(len(words), width), np.uint64)
     for k in range(min(width, len(words))):
         out = mixed(out * np.uint64(31) + words[k : k + runs])
-    return np.unique(out)
+    return distinct(out)
 
 
 class MinHash:
@@ -60,15 +63,20 @@ class MinHash:
     def minima(self, items: np.ndarray) -> np.ndarray:
         low = np.full(len(self.a), 0xFFFFFFFF, np.uint32)
         short = (items >> np.uint64(32)).astype(np.uint32)
+        room = np.empty((min(len(short), 256), len(self.a)), np.uint32)
         for at in range(0, len(short), 256):
-            np.minimum(low, (short[at : at + 256, None] * self.a + self.b).min(0), out=low)
+            part = short[at : at + 256, None]
+            values = np.multiply(part, self.a, out=room[: len(part)])
+            values += self.b
+            np.minimum(low, values.min(0), out=low)
         return low
 
     def keys(self, minima: np.ndarray) -> np.ndarray:
-        """One 64-bit key for each band."""
-        out = np.arange(1, self.bands + 1, dtype=np.uint64)
-        for column in minima.reshape(self.bands, self.rows).T:
-            out = mixed(out * np.uint64(31) + column)
+        """One 64-bit key for each band, for every row of ``minima``."""
+        out = np.tile(np.arange(1, self.bands + 1, dtype=np.uint64), (len(minima), 1))
+        bands = minima.reshape(len(minima), self.bands, self.rows)
+        for k in range(self.rows):
+            out = mixed(out * np.uint64(31) + bands[:, :, k])
         return out
 
 
@@ -77,12 +85,14 @@ def fingerprints(docs: DataFrame, key: str, text: str, hashes: MinHash, width: i
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc, content in zip(batch["doc"], batch["text"]):
+            rows, minima = [], np.empty((len(batch), len(hashes.a)), np.uint32)
+            for place, content in enumerate(batch["text"]):
                 own = shingles(content, width)
-                bands = hashes.keys(hashes.minima(own)).view(np.int64) if len(own) else None
-                rows.append((doc, len(own), int(own.sum().astype(np.int64)), int(np.bitwise_xor.reduce(mixed(own)).astype(np.int64)) if len(own) else 0, bands))
-            yield pd.DataFrame(rows, columns=["doc", "n_shingles", "set_a", "set_b", "bands"])
+                minima[place] = hashes.minima(own)
+                rows.append((len(own), own.sum(), np.bitwise_xor.reduce(mixed(own))))
+            sizes, set_a, set_b = np.array(rows, np.uint64).reshape(-1, 3).T.view(np.int64)
+            bands = [keys if n else None for keys, n in zip(hashes.keys(minima).view(np.int64), sizes)]
+            yield pd.DataFrame({"doc": batch["doc"], "n_shingles": sizes, "set_a": set_a, "set_b": set_b, "bands": bands})
 
     return docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text")).mapInPandas(
         read, "doc long, n_shingles long, set_a long, set_b long, bands array<long>"
