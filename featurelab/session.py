@@ -2,7 +2,7 @@
 
 On a cluster, pass the session your platform gives you; these settings are
 what the jobs assume: adaptive execution (runtime coalescing and skew-join
-splitting), Arrow for the few pandas steps, and UTC.
+splitting), Arrow for the few pandas steps, UTC, and stream state in RocksDB.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 # Largest table that is broadcast to every task or collected to the driver.
 BROADCAST_ROW_LIMIT = 200_000
+# Most vectors or tree nodes of the models that one job applies. Every task holds them in memory, so this only
+# stops a table that is no model; a forest of 100 trees and depth 10 has up to 204,700 nodes.
+MODEL_ROW_LIMIT = 20_000_000
 
 
 class RegistryTooLarge(ValueError):
@@ -104,7 +107,7 @@ def load_models(models: DataFrame, model_vectors: DataFrame, kinds: list[str] |
     if not out:
         return out
     vecs = model_vectors.filter(F.col("model_id").isin(list(out))).dropDuplicates(["model_id", "role", "slot"])
-    for r in collect_small(vecs, what="model_vectors"):
+    for r in collect_small(vecs, MODEL_ROW_LIMIT, what="model_vectors"):
         model = out[r.model_id]
         model.vectors.setdefault(r.role, {})[int(r.slot)] = [float(x) for x in r.vec]
         if r.role == "support":
@@ -121,5 +124,5 @@ def model_table(models: DataFrame, kinds: list[str]) -> DataFrame:
 def load_tree_rows(tree_nodes: DataFrame, model_id: str) -> list[tuple]:
     """(tree_id, node_id, depth, feature, threshold, leaf_label) of one tree or forest model."""
     nodes = tree_nodes.filter(F.col("model_id") == model_id).dropDuplicates(["tree_id", "node_id"])
-    rows = collect_small(nodes.select("tree_id", "node_id", "depth", "feature", "threshold", "leaf_label"), what="tree_nodes")
+    rows = collect_small(nodes.select("tree_id", "node_id", "depth", "feature", "threshold", "leaf_label"), MODEL_ROW_LIMIT, what="tree_nodes")
     return [tuple(r) for r in rows]

@@ -7,6 +7,7 @@ loudly instead of silently changing types downstream.
 from __future__ import annotations
 
 import os
+import tempfile
 import time
 import uuid
 
@@ -170,8 +171,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session's ``spark.checkpoint.dir`` (or the folder already
-    set on the context). Only a session without either, such as a local test
-    session, gets a fresh folder of its own under the system temporary folder.
+    set on the context). A local session without either gets a fresh folder
+    of its own under the system temporary folder. On a cluster every executor
+    would write to its own disk there, so a missing setting is an error.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -179,8 +181,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not path and current:
         return current.rstrip("/")
     if not path:
-        import tempfile
-
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="featurelab-ckpt-")
     if current is None:
         sc.setCheckpointDir(path)

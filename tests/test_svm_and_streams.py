@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from featurelab.operators.svm import KernelProduct, fit_kernel_svm, fit_linear_svm, project_box_equality
-from featurelab.sources.tables import OBSERVATIONS
+from featurelab.sources.tables import FEATURE_SETS, MODEL_VECTORS, MODELS, OBSERVATIONS, SCORE_REQUESTS, TREE_NODES
 from featurelab.streaming.ingest import clean_table, run_ingest
+from featurelab.streaming.scoring import ModelBank, read_results, run_scoring
 
 
 def svm_rows(spark, n=150, d=3, seed=0):
@@ -86,3 +87,37 @@ def test_ingest_stream_survives_a_restart(spark, tmp_path):
     got = {r.obs_id: list(r.features) for r in clean_table(spark, state, sets).collect()}
     assert got == {1: [5.0, 6.0], 2: [3.0, 4.0], 4: [7.0, 8.0]}
     assert len(os.listdir(os.path.join(state, "versions"))) == 5
+
+
+def test_requests_are_scored_once_however_late(spark, tmp_path):
+    # Made-up models, one of each kind, over vectors of two numbers.
+    t0 = dt.datetime(2026, 6, 1)
+    kinds = {"km": "kmeans", "pc": "pca", "fd": "fld", "rp": "random_projection", "ls": "linear_svm", "ks": "kernel_svm", "tr": "tree", "fo": "forest"}
+    models = [(m, k, "s", 2 if k in ("kmeans", "random_projection") else 1, "rbf" if m == "ks" else None, 0.5 if m == "ks" else None, 1.0 if m in ("ls", "ks") else None, 7, t0) for m, k in kinds.items()]
+    vectors = [
+        ("km", 0, "centroid", [0.0, 0.0], None, None), ("km", 1, "centroid", [4.0, 4.0], None, None),
+        ("pc", 0, "mean", [1.0, 1.0], None, None), ("pc", 0, "component", [1.0, 0.0], None, None),
+        ("fd", 0, "discriminant", [0.0, 2.0], None, None), ("ls", 0, "weights", [1.0, -1.0], None, None),
+        ("ks", 0, "support", [3.0, 4.0], -1, 0.5),
+    ]
+    leaves = [(2, None, None, "a"), (3, None, None, "b")]
+    nodes = [("tr", 0, n, n // 2, f, t, label) for n, f, t, label in [(1, 0, 3.0, None), *leaves]]
+    nodes += [("fo", tree, n, n // 2, f, t, label) for tree, cut in enumerate([1.0, 2.0, 5.0]) for n, f, t, label in [(1, 0, cut, None), *leaves]]
+    tables = [spark.createDataFrame(rows, schema) for rows, schema in ((models, MODELS), (vectors, MODEL_VECTORS), (nodes, TREE_NODES), ([("s", 2, None, False, None, t0)], FEATURE_SETS))]
+    bank = ModelBank(spark, *tables)
+    landing, out, state = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+
+    def land(rows):
+        data = [(i, m, "made up", t0, t0 + dt.timedelta(days=day), [3.0, 4.0]) for i, m, day in rows]
+        spark.createDataFrame(data, SCORE_REQUESTS).coalesce(1).write.mode("append").parquet(landing)
+        run_scoring(spark, landing, out, state, bank)
+
+    land([(i, m, 9) for i, m in enumerate(kinds)])
+    land([(20, "km", 12), (0, "km", 12)])
+    land([(21, "km", 1), (20, "km", 30), (1, "pc", 40)])  # an old request, and two sent again weeks later
+    got = {r.req_id: r for r in read_results(spark, out).collect()}
+    assert read_results(spark, out).count() == len(got) == 10
+    assert [got[i].cluster for i in (0, 20, 21)] == [1, 1, 1]
+    assert (got[1].scores, got[2].scores) == ([2.0], [8.0]) and len(got[3].scores) == 2
+    assert (got[4].margin, got[4].predicted) == (-2.0, -1) and (got[5].margin, got[5].predicted) == (-1.5, -1)
+    assert (got[6].label, got[7].label, got[7].n_votes) == ("a", "b", 2)
