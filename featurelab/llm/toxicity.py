@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.llm.charlm import SPACE, CharModel
+from featurelab.llm.near_duplicates import shingles
 from featurelab.llm.staging import stored
 
 # letters that a sign may stand for
@@ -114,16 +115,20 @@ def fit_toxicity(labelled: DataFrame, chars: CharModel, text: str = "text", labe
     """Weigh words by the documents with labels 0 and 1 that hold them.
 
     A word counts if it is more frequent in toxic documents and its log-likelihood ratio is at least ``evidence``.
-    Words are counted on Spark; those of two or more toxic documents reach the driver, so pass a bounded sample.
+    Copies of one text would make its harmless words look toxic, so of texts with the same label and the same
+    smallest five-word shingle one is learned from. Words are counted on Spark; those of two or more toxic
+    documents reach the driver, so pass a bounded sample.
     """
     shared = labelled.sparkSession.sparkContext.broadcast(Restorer(chars))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "words": [sorted(shared.value.words(t or "")) for t in batch["text"]]})
+            least = [int(s[0]) - (1 << 63) if len(s) else None for s in map(shingles, batch["text"])]
+            yield pd.DataFrame({"label": batch["label"], "least": pd.array(least, "Int64"), "words": [sorted(shared.value.words(t or "")) for t in batch["text"]]})
 
     rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).cast("string").alias("text")).where("label in (0, 1)")
-    held = stored(rows.mapInPandas(read, "label int, words array<string>"), "toxicity")
+    read_rows = rows.mapInPandas(read, "label int, least long, words array<string>")
+    held = stored(read_rows.groupBy("label", "least").agg(F.min("words").alias("words")).drop("least"), "toxicity")
     sizes = {r["label"]: r["count"] for r in held.groupBy("label").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     own = held.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good")).where("bad >= 2").toPandas()
