@@ -1,15 +1,24 @@
 """Comparison of Spark results with reference SQL run by DuckDB."""
 
+import datetime as dt
 import math
 import os
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 
 TABLES = ["observations", "feature_sets", "score_requests", "models", "model_vectors", "tree_nodes"]
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
@@ -30,10 +39,14 @@ def _norm(v):
         return _norm(float(v))
     if isinstance(v, (np.integer,)):
         return int(v)
+    if isinstance(v, np.ma.MaskedArray):  # a list with null elements
+        v = v.tolist()
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
