@@ -1,8 +1,9 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-A page is read once into blocks of text. Outside the article, every element's subtree is
-hashed; Spark counts on how many different pages of a host each hash stands, and blocks in
-recurring subtrees are deleted. Menus, footers, adverts, forms and comments also go by their tags and classes.
+A page is read once into blocks of text. Every element's subtree is hashed; Spark counts on how
+many different pages of a host each hash stands, and blocks in recurring subtrees are deleted, inside
+articles too. Menus, footers, adverts, forms and comments also go by their tags and classes. If article
+and main elements hold most of what is left, the rest goes.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.llm.staging import stored
@@ -23,28 +24,39 @@ ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img br".split())
-DROPPED = frozenset("head nav footer aside form button select dialog menu svg object audio video canvas math".split())
+UNSEEN = frozenset("head button select svg object audio video canvas math".split())
+SET_ASIDE = frozenset("nav footer aside form dialog menu".split())
+# inside an article these say little alone: they go only with the box around them
+PARTS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption".split())
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 SAME_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# words in class, id and role attributes that mark parts other than the article
+# whole names in class, id and role attributes that mark parts other than the article
 ASIDE = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup modal sidebar nav navbar navigation menu breadcrumb breadcrumbs"
     " footer masthead comment comments disqus respond reply related share social subscribe newsletter signup login search contentinfo complementary".split()
 )
-BLOCKS = "blocks array<struct<text:string,within:array<long>>>, body long"
+BLOCKS = "blocks array<struct<text:string,within:array<long>,main:boolean>>, body long, opening long"
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "main", "items", "blocks")
+    __slots__ = ("tag", "unseen", "aside", "main", "items", "blocks", "holds_article")
 
-    def __init__(self, tag: str, dropped: bool, main: bool):
-        self.tag, self.dropped, self.main, self.items, self.blocks = tag, dropped, main, [], []
+    def __init__(self, tag: str, unseen: bool, aside: bool, main: bool):
+        self.tag, self.unseen, self.aside, self.main = tag, unseen, aside, main
+        self.items, self.blocks, self.holds_article = [], [], False
+
+
+class _Block:
+    __slots__ = ("text", "within", "main", "asides")
+
+    def __init__(self, text: str, main: bool):
+        self.text, self.within, self.main, self.asides = text, [], main, []
 
 
 def _set_aside(tag: str, attributes: str, inside_main: bool) -> bool:
-    if tag in DROPPED or (tag == "header" and not inside_main):
+    if tag in SET_ASIDE or (tag == "header" and not inside_main):
         return True
-    if not attributes.strip() or tag in ("html", "body", "article", "main"):
+    if not attributes.strip() or tag in ("html", "body", "main"):
         return False
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
@@ -55,33 +67,50 @@ def _set_aside(tag: str, attributes: str, inside_main: bool) -> bool:
     return False
 
 
-def page_blocks(html: str) -> tuple[list[tuple[str, list[int]]], int]:
-    """Blocks of text in page order, each with the hashes of the subtrees around it, and a hash of all of them.
+def _hash(parts: list[str]) -> int:
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def _mostly_main(blocks: list[_Block]) -> bool:
+    return 2 * sum(len(b.text) for b in blocks if b.main) >= sum(len(b.text) for b in blocks)
 
-    If the page has an article or main element with text, only blocks inside such elements count, and have no hashes.
+
+def page_blocks(html: str) -> tuple[list[_Block], int, int]:
+    """Blocks of text in page order, each with the hashes of the subtrees around it, and hashes of the text and its opening.
+
+    An element that is set aside stays if it holds the longest article or main element of the page. The two
+    hashes cover the articles where these hold most of the text, and else the whole page, which then has no opening of its own.
     """
-    root = _Element("", False, False)
-    stack, blocks, run = [root], [], []
+    root = _Element("", False, False, False)
+    stack, run = [root], []
+    longest, around_longest = 0, set()
 
     def flush() -> None:
         text = " ".join(unescape("".join(run)).split())
         run.clear()
-        if text and not stack[-1].dropped:
-            block = (text, [], stack[-1].main)
-            blocks.append(block)
+        if text and not stack[-1].unseen:
             stack[-1].items.append(text)
-            stack[-1].blocks.append(block)
+            stack[-1].blocks.append(_Block(text, stack[-1].main))
 
     def close() -> None:
+        nonlocal longest, around_longest
         flush()
         done = stack.pop()
-        if done.dropped:
+        if done.unseen:
+            return
+        if done.tag in ("article", "main") and not done.aside:
+            size = sum(len(b.text) for b in done.blocks if not b.asides)
+            stack[-1].holds_article |= size > 0
+            if size > longest:
+                longest, around_longest = size, set(stack)
+        if done.aside:
             return
-        mark = int.from_bytes(blake2b("\0".join([done.tag, *done.items]).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+        stack[-1].holds_article |= done.holds_article
+        mark = _hash([done.tag, *done.items])
         stack[-1].items.append(str(mark))
-        if not done.main and done.tag not in ("html", "body"):
+        if done.tag not in ("html", "body") and not (done.main and done.tag in PARTS):
             for block in done.blocks:
-                block[1].append(mark)
+                block.within.append(mark)
         stack[-1].blocks.extend(done.blocks)
 
     at = 0
@@ -116,40 +145,48 @@ def page_blocks(html: str) -> tuple[list[tuple[str, list[int]]], int]:
                 close()
             if tag not in VOID:
                 above = stack[-1]
-                dropped = above.dropped or _set_aside(tag, found[3], above.main)
-                stack.append(_Element(tag, dropped, above.main or tag in ("article", "main")))
+                aside = _set_aside(tag, found[3], above.main)
+                stack.append(_Element(tag, above.unseen or tag in UNSEEN, aside, above.main or (tag in ("article", "main") and not aside)))
     while len(stack) > 1:
         close()
     flush()
-    if any(main for _, _, main in blocks):
-        blocks = [b for b in blocks if b[2]]
-    whole = blake2b("\n".join(b[0] for b in blocks).encode("utf-8", "surrogatepass"), digest_size=8)
-    return [(text, within) for text, within, _ in blocks], int.from_bytes(whole.digest(), "little", signed=True)
+    blocks = [b for b in root.blocks if around_longest.issuperset(b.asides)]
+    mostly_main = _mostly_main(blocks)
+    own = [b.text for b in blocks if b.main or not mostly_main]
+    return blocks, _hash(own), _hash(own[:2] if mostly_main else own)
+
+
+def _characters(blocks: Column) -> Column:
+    return F.aggregate(blocks, F.lit(0).cast("long"), lambda n, b: n + F.length(b["text"]))
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", least_pages: int = 5) -> DataFrame:
     """Main text of every page: ``key``, ``url``, ``text`` (blocks joined by line ends; empty if none) and ``n_chars``.
 
-    A subtree outside the article is deleted if it stands on at least ``least_pages`` pages of a host that differ in their text. Null html is empty.
+    A subtree is deleted if it stands on at least ``least_pages`` pages of a host that differ in their text.
+    If most of these articles open alike, they are versions of one story, and what they share stays. Null html is empty.
     A page without a host is compared with the others that have none.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [page_blocks(h or "") for h in batch.pop("html")]
-            yield batch.assign(blocks=[[{"text": t, "within": w} for t, w in b] for b, _ in found], body=[body for _, body in found])
+            yield batch.assign(blocks=[[{"text": b.text, "within": b.within, "main": b.main} for b in blocks] for blocks, _, _ in found], body=[f[1] for f in found], opening=[f[2] for f in found])
 
     rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("string").alias("page"), F.col(url).cast("string").alias("url"), F.col(html).cast("string").alias("html"))
     parsed = stored(rows.mapInPandas(read, f"row long, page string, url string, {BLOCKS}"), "html-text")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1)), F.lit(""))
-    around = parsed.select("row", "body", host.alias("host"), F.explode(F.array_distinct(F.flatten("blocks.within"))).alias("mark"))
-    recurring = around.select("host", "mark", "body").distinct().groupBy("host", "mark").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages).drop("n")
-    deleted = around.join(recurring, ["host", "mark"]).groupBy("row").agg(F.collect_set("mark").alias("marks"))
-    # pages with nothing outside an article have nothing to delete, and are not shuffled
-    bare = F.size(F.flatten("blocks.within")) == 0
-    kept = F.filter("blocks", lambda b: F.col("marks").isNull() | ~F.arrays_overlap(b["within"], F.col("marks")))
-    judged = parsed.where(~bare).join(deleted, "row", "left").select("page", "url", kept.alias("blocks"))
-    rows = parsed.where(bare).select("page", "url", "blocks").unionByName(judged)
+    around = parsed.select("row", "body", "opening", host.alias("host"), F.explode(F.array_distinct(F.flatten("blocks.within"))).alias("mark"))
+    openings = around.select("host", "mark", "opening", "body").distinct().groupBy("host", "mark", "opening").agg(F.count("*").alias("n"))
+    seen = openings.groupBy("host", "mark").agg(F.sum("n").alias("n"), F.count("*").alias("openings"))
+    recurring = seen.where((F.col("n") >= least_pages) & (2 * F.col("openings") >= F.col("n"))).select("host", "mark")
+    # stored tables have a known size: while they are small, no text is shuffled
+    recurring = stored(recurring, "html-text")
+    deleted = stored(around.join(recurring, ["host", "mark"]).groupBy("row").agg(F.collect_set("mark").alias("marks")), "html-text")
+    left = F.filter("blocks", lambda b: F.col("marks").isNull() | ~F.arrays_overlap(b["within"], F.col("marks")))
+    rows = parsed.join(deleted, "row", "left").select("page", "url", left.alias("blocks"))
+    main = F.filter("blocks", lambda b: b["main"])
+    rows = rows.withColumn("blocks", F.when(2 * _characters(main) >= _characters(F.col("blocks")), main).otherwise(F.col("blocks")))
     text = F.array_join(F.transform("blocks", lambda b: b["text"]), "\n")
     out = rows.select(F.col("page").cast(pages.schema[key].dataType).alias(key), F.col("url").alias(url), text.alias("text"))
     return out.withColumn("n_chars", F.length("text").cast("long"))
