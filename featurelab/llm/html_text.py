@@ -62,7 +62,7 @@ def _set_aside(tag: str, attributes: str, inside_main: bool) -> bool:
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
-        if name in ("class", "id", "role") and not ASIDE.isdisjoint(re.split(r"[\s_-]+", value)):
+        if name in ("class", "id", "role") and not ASIDE.isdisjoint(value.split()):
             return True
     return False
 
@@ -104,7 +104,10 @@ def page_blocks(html: str) -> tuple[list[_Block], int, int]:
             if size > longest:
                 longest, around_longest = size, set(stack)
         if done.aside:
-            return
+            if not done.holds_article:
+                return
+            for block in done.blocks:
+                block.asides.append(done)
         stack[-1].holds_article |= done.holds_article
         mark = _hash([done.tag, *done.items])
         stack[-1].items.append(str(mark))
