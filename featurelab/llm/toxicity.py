@@ -1,7 +1,7 @@
 """Toxicity scores of documents, read through disguises such as ``1d10t``, ``i d i o t`` and ``idiooot``.
 
-A disguised word is a lattice of characters: each sign may stand for itself, for a letter it resembles, or for
-nothing. A Viterbi search finds the reading that costs least under a character language model of the corpus plus
+A disguised string is a lattice of characters: each sign may stand for itself, for a letter it resembles, for a
+word break, or for nothing. A Viterbi search finds the reading that costs least under a character language model of the corpus plus
 the price of each change. Restored words are then scored by how much likelier they are in toxic documents.
 """
 
@@ -23,9 +23,10 @@ from featurelab.llm.staging import stored
 # letters that a sign may stand for
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 SEPARATORS = frozenset(" .-_*'~")
-SPACED = re.compile(r"(?<![^\W_])[^\W\d_](?:[ .\-_*~][^\W_]){2,30}(?![^\W_])")
+SPACED = re.compile(r"(?<![^\W_])[^\W\d_](?:[ .\-_*~][^\W_]){2,}(?![^\W_])")
 EDGES = ".,;:?!\"'()[]{}<>#*$%&|-_~=/\\"
-LONGEST = 40  # characters of a disguised word; longer strings are links, keys or codes
+PATHS = re.compile(r"[#%&=<>/\\]+")  # signs that never stand for letters: each part between them is read alone
+MARKS = re.compile(r"[^\w$@!|+(€*']|_")
 SWAP, DROP_REPEAT, KEEP_SIGN = 0.5, 0.5, 12.0  # prices in nats
 BEAM = 12
 
@@ -35,7 +36,7 @@ class Restorer:
     """Reads words back to letters; remembers words it has seen."""
 
     chars: CharModel
-    known: dict[str, str] = field(default_factory=dict)
+    known: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
         return {"chars": self.chars, "known": {}}
@@ -44,33 +45,40 @@ class Restorer:
         """The distinct words of a text, restored."""
         if len(self.known) > 200_000:
             self.known.clear()
-        out = {self.word(w) for w in set(text.split())}
-        out.update(self.word(run) for run in set(SPACED.findall(text)))
+        out: set[str] = set()
+        for raw in {*text.split(), *SPACED.findall(text)}:
+            out.update(self.read(raw))
         out.discard("")
         return out
 
-    def word(self, raw: str) -> str:
+    def read(self, raw: str) -> tuple[str, ...]:
+        """The words of a string without white space or of a spaced-out one."""
         found = self.known.get(raw)
         if found is None:
             found = self.known[raw] = self._read(raw)
         return found
 
-    def _read(self, raw: str) -> str:
+    def _read(self, raw: str) -> tuple[str, ...]:
         word = raw.strip(EDGES).lower()
         if word.isalpha() and not re.search(r"(.)\1\1", word) and not re.match(r"[$@!|+]\w", raw):
-            return word
+            return (word,)
+        plain = {w for w in MARKS.split(word) if len(w) > 1 and w.isalpha()}
+        return tuple(sorted(plain.union(*(self._restored(part).split() for part in PATHS.split(raw)))))
+
+    def _restored(self, raw: str) -> str:
         # a sign at the edge may be a letter, so only plain marks are cut before decoding
         word = raw.strip(".,;:?\"'").rstrip("!.,;:?").lower()
         letters = sum(c.isalpha() for c in word)
-        if len(word) > LONGEST or letters < 2 or re.search(r"[#%&=<>/\\]|([$*!|])\1", word) or 3 * letters < len([c for c in word if c not in SEPARATORS]):
+        if letters < 2 or re.search(r"([$*!|])\1", word) or 3 * letters < len([c for c in word if c not in SEPARATORS]):
             return raw.strip(EDGES).lower()
         return self.decode(word)
 
     def decode(self, word: str) -> str:
-        """The cheapest reading; states of the search are the last three letters."""
+        """The cheapest reading, words apart; states of the search are the last three letters."""
         # two equal letters are spelling, three are not
         repeats = {i for run in re.finditer(r"(.)\1\1+", word) for i in range(run.start() + 1, run.end())}
-        states = {SPACE: (0.0, "")}
+        # a reading is a chain of (reading before, letter), so long strings take linear time
+        states: dict[int, tuple[float, tuple | None]] = {SPACE: (0.0, None)}
         for place, sign in enumerate([*word, " "]):
             last = place == len(word)
             steps = []
@@ -79,10 +87,12 @@ class Restorer:
                     steps.append((context, SPACE, cost, text))
                     continue
                 if sign.isalpha():
-                    steps.append((context, ord(sign) & 0xFFFF, cost, text + sign))
+                    steps.append((context, ord(sign) & 0xFFFF, cost, (text, sign)))
                 for letter in LOOKALIKES.get(sign, ""):
-                    steps.append((context, ord(letter), cost + SWAP, text + letter))
-                if sign in SEPARATORS:
+                    steps.append((context, ord(letter), cost + SWAP, (text, letter)))
+                if not sign.isalnum() and context & 0xFFFF != SPACE:
+                    steps.append((context, SPACE, cost + SWAP * (sign in LOOKALIKES), (text, " ")))
+                if sign in SEPARATORS or (not sign.isalnum() and context & 0xFFFF == SPACE):
                     steps.append((context, None, cost, text))
                 elif place in repeats:
                     steps.append((context, None, cost + DROP_REPEAT, text))
@@ -90,14 +100,18 @@ class Restorer:
                     steps.append((context, None, cost + KEEP_SIGN, text))
             keys = np.array([(c << 16 | (x or 0)) & 0xFFFFFFFFFFFFFFFF for c, x, _, _ in steps], np.uint64)
             prices = self.chars.cost(keys)[:, 0] if self.chars.groups else np.zeros(len(steps))
-            found: dict[int, tuple[float, str]] = {}
+            found: dict[int, tuple[float, tuple | None]] = {}
             for (context, code, cost, text), key, price in zip(steps, keys.tolist(), prices.tolist()):
                 state = context if code is None else key & 0xFFFFFFFFFFFF
                 total = cost if code is None else cost + price
-                if state not in found or (total, text) < found[state]:
+                if state not in found or total < found[state][0]:
                     found[state] = (total, text)
-            states = dict(sorted(found.items(), key=lambda s: s[1])[:BEAM])
-        return min(states.values())[1]
+            states = dict(sorted(found.items(), key=lambda s: (s[1][0], s[0]))[:BEAM])
+        chain, letters = min(states.values(), key=lambda s: s[0])[1], []
+        while chain:
+            chain, letter = chain
+            letters.append(letter)
+        return "".join(reversed(letters))
 
 
 @dataclass
