@@ -3,8 +3,8 @@
 Texts become arrays of 16-bit letter codes: letters in lower case, every run of
 other characters as one space. An n-gram of up to four codes is one 64-bit
 number, so a model is a set of sorted arrays that ``searchsorted`` looks up for
-millions of positions at once. Counting runs on Spark; only counts of frequent
-n-grams reach the driver.
+millions of positions at once. Counting runs on Spark; only counts of n-grams
+seen more than once reach the driver.
 """
 
 from __future__ import annotations
@@ -125,12 +125,6 @@ def count_ngrams(texts: DataFrame, text: Column, group: Column, order: int) -> D
     return rows.mapInPandas(count, "grp string, gram long, n long").groupBy("grp", "gram").agg(F.sum("n").alias("n"))
 
 
-def frequent(counts: DataFrame, least_share: float) -> DataFrame:
-    """The n-grams that make up at least ``least_share`` of their group: at most ``1 / least_share`` of them each."""
-    totals = counts.groupBy("grp").agg(F.sum("n").alias("total"))
-    return counts.join(totals, "grp").where(F.col("n") >= F.col("total") * F.lit(least_share)).select("grp", "gram", "n")
-
-
 class CharModel:
     """One interpolated Kneser-Ney model for each group, side by side in shared sorted arrays."""
 
@@ -217,6 +211,6 @@ class CharModel:
         return sums / np.maximum(sizes, 1)[:, None], sizes
 
 
-def fit_char_model(texts: DataFrame, text: Column, group: Column, order: int = 4, least_share: float = 2e-6) -> CharModel:
-    """Count all texts on Spark and build the models from the n-grams with at least ``least_share`` of their group."""
-    return CharModel(frequent(count_ngrams(texts, text, group, order), least_share).toPandas(), order)
+def fit_char_model(texts: DataFrame, text: Column, group: Column, order: int = 4, least: int = 2) -> CharModel:
+    """Count all texts on Spark and build the models from the n-grams that a group holds at least ``least`` times."""
+    return CharModel(count_ngrams(texts, text, group, order).where(F.col("n") >= least).toPandas(), order)

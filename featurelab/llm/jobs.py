@@ -44,16 +44,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn the corpus's characters from all documents, and toxic words from four in five labelled ones."""
-    chars = fit_char_model(docs, F.col("text"), F.lit("all"))
-    return fit_toxicity(labelled_sample(docs, labels.where(fold("doc_id", 5) != 0), "toxic"), chars)
+    """Learn each language's characters from all documents, and toxic words from four in five labelled ones."""
+    chars = fit_char_model(docs, F.col("text"), F.coalesce("lang", F.lit("")))
+    return fit_toxicity(labelled_sample(docs, labels.where(fold("doc_id", 5) != 0), "toxic", also=("lang",)), chars, lang="lang")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; one in five documents is held out of training."""
     docs = corpus_table(spark, data_dir, "documents")
     model = toxicity_model(docs, corpus_table(spark, data_dir, "labels"))
-    found = score_toxicity(docs.select("doc_id", "text"), model)
+    found = score_toxicity(docs.select("doc_id", "text", "lang"), model, lang="lang")
     return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -1,7 +1,7 @@
 """Toxicity scores of documents, read through disguises such as ``1d10t``, ``i d i o t`` and ``idiooot``.
 
 A disguised string is a lattice of characters: each sign may stand for itself, for a letter it resembles, for a
-word break, or for nothing. A Viterbi search finds the reading that costs least under a character language model of the corpus plus
+word break, or for nothing. A Viterbi search finds the reading that costs least under a character model of the text's language plus
 the price of each change. Restored words are then scored by how much likelier they are in toxic documents.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.llm.charlm import SPACE, CharModel
@@ -36,44 +36,52 @@ class Restorer:
     """Reads words back to letters; remembers words it has seen."""
 
     chars: CharModel
-    known: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    known: dict[tuple[int, str], tuple[str, ...]] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
         return {"chars": self.chars, "known": {}}
 
-    def words(self, text: str) -> set[str]:
+    def group(self, text: str, lang: str | None) -> int:
+        """Which of the character models reads a text: that of its language, or the one that fits it best."""
+        groups = self.chars.groups
+        if (lang or "") in groups:
+            return groups.index(lang or "")
+        return int(self.chars.cross_entropy([text])[0][0].argmin()) if len(groups) > 1 else 0
+
+    def words(self, text: str, lang: str | None = None) -> set[str]:
         """The distinct words of a text, restored."""
+        group = self.group(text, lang)
         if len(self.known) > 200_000:
             self.known.clear()
         out: set[str] = set()
         for raw in {*text.split(), *SPACED.findall(text)}:
-            out.update(self.read(raw))
+            out.update(self.read(raw, group))
         out.discard("")
         return out
 
-    def read(self, raw: str) -> tuple[str, ...]:
+    def read(self, raw: str, group: int) -> tuple[str, ...]:
         """The words of a string without white space or of a spaced-out one."""
-        found = self.known.get(raw)
+        found = self.known.get((group, raw))
         if found is None:
-            found = self.known[raw] = self._read(raw)
+            found = self.known[group, raw] = self._read(raw, group)
         return found
 
-    def _read(self, raw: str) -> tuple[str, ...]:
+    def _read(self, raw: str, group: int) -> tuple[str, ...]:
         word = raw.strip(EDGES).lower()
         if word.isalpha() and not re.search(r"(.)\1\1", word) and not re.match(r"[$@!|+]\w", raw):
             return (word,)
         plain = {w for w in MARKS.split(word) if len(w) > 1 and w.isalpha()}
-        return tuple(sorted(plain.union(*(self._restored(part).split() for part in PATHS.split(raw)))))
+        return tuple(sorted(plain.union(*(self._restored(part, group).split() for part in PATHS.split(raw)))))
 
-    def _restored(self, raw: str) -> str:
+    def _restored(self, raw: str, group: int) -> str:
         # a sign at the edge may be a letter, so only plain marks are cut before decoding
         word = raw.strip(".,;:?\"'").rstrip("!.,;:?").lower()
         letters = sum(c.isalpha() for c in word)
         if letters < 2 or re.search(r"([$*!|])\1", word) or 3 * letters < len([c for c in word if c not in SEPARATORS]):
             return raw.strip(EDGES).lower()
-        return self.decode(word)
+        return self.decode(word, group)
 
-    def decode(self, word: str) -> str:
+    def decode(self, word: str, group: int = 0) -> str:
         """The cheapest reading, words apart; states of the search are the last three letters."""
         # two equal letters are spelling, three are not
         repeats = {i for run in re.finditer(r"(.)\1\1+", word) for i in range(run.start() + 1, run.end())}
@@ -99,7 +107,7 @@ class Restorer:
                 elif not sign.isalpha():
                     steps.append((context, None, cost + KEEP_SIGN, text))
             keys = np.array([(c << 16 | (x or 0)) & 0xFFFFFFFFFFFFFFFF for c, x, _, _ in steps], np.uint64)
-            prices = self.chars.cost(keys)[:, 0] if self.chars.groups else np.zeros(len(steps))
+            prices = self.chars.cost(keys)[:, group] if self.chars.groups else np.zeros(len(steps))
             found: dict[int, tuple[float, tuple | None]] = {}
             for (context, code, cost, text), key, price in zip(steps, keys.tolist(), prices.tolist()):
                 state = context if code is None else key & 0xFFFFFFFFFFFF
@@ -120,27 +128,31 @@ class ToxicityModel:
     weights: dict[str, float]
     prior: float
 
-    def score(self, text: str | None) -> float:
-        total = self.prior + sum(self.weights.get(w, 0.0) for w in self.restorer.words(text or ""))
+    def score(self, text: str | None, lang: str | None = None) -> float:
+        total = self.prior + sum(self.weights.get(w, 0.0) for w in self.restorer.words(text or "", lang))
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit_toxicity(labelled: DataFrame, chars: CharModel, text: str = "text", label: str = "label", evidence: float = 12.0) -> ToxicityModel:
+def _lang(name: str | None) -> Column:
+    return F.coalesce(F.col(name).cast("string") if name else F.lit(None), F.lit(""))
+
+
+def fit_toxicity(labelled: DataFrame, chars: CharModel, text: str = "text", label: str = "label", evidence: float = 12.0, lang: str | None = None) -> ToxicityModel:
     """Weigh words by the documents with labels 0 and 1 that hold them.
 
     A word counts if it is more frequent in toxic documents and its log-likelihood ratio is at least ``evidence``.
     Copies of one text would make its harmless words look toxic, so of texts with the same label and the same
     smallest five-word shingle one is learned from. Words are counted on Spark; those of two or more toxic
-    documents reach the driver, so pass a bounded sample.
+    documents reach the driver, so pass a bounded sample. ``lang`` names the column with the group of ``chars`` that each text belongs to.
     """
     shared = labelled.sparkSession.sparkContext.broadcast(Restorer(chars))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             least = [int(s[0]) - (1 << 63) if len(s) else None for s in map(shingles, batch["text"])]
-            yield pd.DataFrame({"label": batch["label"], "least": pd.array(least, "Int64"), "words": [sorted(shared.value.words(t or "")) for t in batch["text"]]})
+            yield pd.DataFrame({"label": batch["label"], "least": pd.array(least, "Int64"), "words": [sorted(shared.value.words(t or "", g)) for t, g in zip(batch["text"], batch["lang"])]})
 
-    rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).cast("string").alias("text")).where("label in (0, 1)")
+    rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).cast("string").alias("text"), _lang(lang).alias("lang")).where("label in (0, 1)")
     read_rows = rows.mapInPandas(read, "label int, least long, words array<string>")
     held = stored(read_rows.groupBy("label", "least").agg(F.min("words").alias("words")).drop("least"), "toxicity")
     sizes = {r["label"]: r["count"] for r in held.groupBy("label").count().collect()}
@@ -170,13 +182,13 @@ def _best_cut(total: np.ndarray, bad: np.ndarray, n: np.ndarray, least: float =
     return float(max(least, (cuts[best] + below.max()) / 2)) if len(below) else float(cuts[best])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score", lang: str | None = None) -> DataFrame:
     """Add ``into``: the probability that a whole text is toxic. Null and empty texts get the score of a text without toxic words."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([shared.value.score(t) for t in texts], dtype=float)
+    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, langs in batches:
+            yield pd.Series([shared.value.score(t, g) for t, g in zip(texts, langs)], dtype=float)
 
-    return docs.withColumn(into, score(docs[text].cast("string")))
+    return docs.withColumn(into, score(docs[text].cast("string"), _lang(lang)))
