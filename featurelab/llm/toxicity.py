@@ -36,7 +36,7 @@ class Restorer:
     """Reads words back to letters; remembers words it has seen."""
 
     chars: CharModel
-    known: dict[tuple[int, str], tuple[str, ...]] = field(default_factory=dict)
+    known: dict[int, dict[str, tuple[str, ...]]] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
         return {"chars": self.chars, "known": {}}
@@ -51,22 +51,20 @@ class Restorer:
     def words(self, text: str, lang: str | None = None) -> set[str]:
         """The distinct words of a text, restored."""
         group = self.group(text, lang)
-        if len(self.known) > 200_000:
-            self.known.clear()
+        known = self.known.setdefault(group, {})
+        if len(known) > 200_000:
+            known.clear()
         out: set[str] = set()
         for raw in {*text.split(), *SPACED.findall(text)}:
-            out.update(self.read(raw, group))
+            found = known.get(raw)
+            if found is None:
+                found = known[raw] = self._read(raw, group)
+            out.update(found)
         out.discard("")
         return out
 
-    def read(self, raw: str, group: int) -> tuple[str, ...]:
-        """The words of a string without white space or of a spaced-out one."""
-        found = self.known.get((group, raw))
-        if found is None:
-            found = self.known[group, raw] = self._read(raw, group)
-        return found
-
     def _read(self, raw: str, group: int) -> tuple[str, ...]:
+        """The words of a string without white space or of a spaced-out one."""
         word = raw.strip(EDGES).lower()
         if word.isalpha() and not re.search(r"(.)\1\1", word) and not re.match(r"[$@!|+]\w", raw):
             return (word,)
