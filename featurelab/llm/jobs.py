@@ -14,6 +14,7 @@ from featurelab.llm.language_id import detect_language, fit_language_model
 from featurelab.llm.mixing import mix_sources
 from featurelab.llm.near_duplicates import near_duplicates
 from featurelab.llm.packing import pack_documents
+from featurelab.llm.prefix_tokens import count_tokens
 from featurelab.llm.quality import fit_quality, score_quality
 from featurelab.llm.staging import corpus_table, fold, labelled_sample
 from featurelab.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -82,6 +83,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(corpus_table(spark, data_dir, "documents"), word_tokenizer_file())
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a sequence of 2048 tokens."""
+    found = count_tokens(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), word_tokenizer_file())
+    return found.select("doc_id", "tokens.n_bytes", "tokens.n_tokens", (F.col("tokens.n_tokens") > 2048).alias("over_limit"))
+
+
 def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text rules for every document and for its source."""
     return apply_host_rules(corpus_table(spark, data_dir, "documents"))

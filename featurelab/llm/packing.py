@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.llm.word_memory import word_ids
+
 PIECES = "doc long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -29,13 +32,12 @@ class Piece:
 class SumOfSquaresPacker:
     """Online packing: a piece goes where the sum of squared counts of windows per fill level grows least.
 
-    ``counts[h]`` is the number of open windows with ``h`` tokens. Full windows leave at once. When
-    ``most_open`` windows are open, and at the end, what they hold is laid end to end and cut anew, which fills all
-    but the last; that one is cut into powers of two, which need no padding.
+    ``counts[h]`` is the number of open windows with ``h`` tokens. Full windows leave at once. At the end the
+    fullest open windows are filled up from the emptiest; the last one is cut into powers of two, which need no padding.
     """
 
-    def __init__(self, size: int, first_id: int = 0, most_open: int = 4096):
-        self.size, self.next_id, self.most_open = size, first_id, most_open
+    def __init__(self, size: int, first_id: int = 0):
+        self.size, self.next_id = size, first_id
         self.counts = np.zeros(size + 1, np.int64)
         self.open: dict[int, list[list[Piece]]] = {}
         self.done: list[tuple] = []
@@ -56,8 +58,6 @@ class SumOfSquaresPacker:
             return
         self.open.setdefault(level, []).append(window)
         self.counts[level] += 1
-        if self.counts.sum() >= self.most_open:
-            self._refill(last=False)
 
     def _best_level(self, length: int) -> int:
         """The fill level to put ``length`` tokens on; 0 opens a window."""
@@ -72,25 +72,23 @@ class SumOfSquaresPacker:
         return len(change) - 1 - int(change[::-1].argmin())
 
     def finish(self) -> None:
-        self._refill(last=True)
-
-    def _refill(self, last: bool) -> None:
-        held = [piece for level in sorted(self.open, reverse=True) for window in self.open[level] for piece in window]
+        left = deque(window for level in sorted(self.open, reverse=True) for window in self.open[level])
         self.open, self.counts[:] = {}, 0
-        window, room = [], self.size
-        for piece in held:
-            while len(piece.ids) >= room:
-                part, piece = piece.cut(room)
-                self._close([*window, part])
-                window, room = [], self.size
-            if len(piece.ids):
-                window.append(piece)
-                room -= len(piece.ids)
-        if not last:
-            if window:
-                self.open[self.size - room] = [window]
-                self.counts[self.size - room] = 1
-            return
+        window: list[Piece] = []
+        while left:
+            window = left.popleft()
+            room = self.size - sum(len(p.ids) for p in window)
+            while room and left:
+                part, rest = left[-1].pop().cut(room)
+                window.append(part)
+                room -= len(part.ids)
+                if len(rest.ids):
+                    left[-1].append(rest)
+                elif not left[-1]:
+                    left.pop()
+            if not room:
+                self._close(window)
+                window = []
         while window:
             fill = sum(len(p.ids) for p in window)
             size = 1 << (fill.bit_length() - 1)
@@ -106,7 +104,7 @@ class SumOfSquaresPacker:
     def _close(self, window: list[Piece]) -> None:
         offset = 0
         for p in window:
-            self.done.append((p.doc, p.start, len(p.ids), zlib.crc32(p.ids.tobytes()), p.doc_tokens, self.next_id, offset))
+            self.done.append((p.doc, p.start, len(p.ids), zlib.crc32(p.ids.astype("<u4").tobytes()), p.doc_tokens, self.next_id, offset))
             offset += len(p.ids)
         self.next_id += 1
 
@@ -124,17 +122,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        known, end = word_ids(tokenizer_file), np.array([end_id], np.uint32).tobytes()
         packer = SumOfSquaresPacker(size, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
-            docs = [None if pd.isna(d) else int(d) for d in batch["doc"]]
-            for at in range(0, len(texts), 64):
-                for doc, found in zip(docs[at : at + 64], tokenizer.encode_batch_fast(texts[at : at + 64], add_special_tokens=False)):
-                    ids = np.array([*found.ids, end_id], "<u4")
-                    packer.add(Piece(doc, 0, ids, len(ids)))
+            for doc, text in zip(batch["doc"], batch["text"]):
+                ids = np.frombuffer(known.of_text(text or "") + end, np.uint32)
+                packer.add(Piece(None if pd.isna(doc) else int(doc), 0, ids, len(ids)))
             yield packer.take()
         packer.finish()
         yield packer.take()
