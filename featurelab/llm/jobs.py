@@ -15,7 +15,9 @@ from featurelab.llm.mixing import mix_sources
 from featurelab.llm.near_duplicates import near_duplicates
 from featurelab.llm.packing import pack_documents
 from featurelab.llm.prefix_tokens import count_tokens
+from featurelab.llm.progressive_clusters import cluster_vectors
 from featurelab.llm.quality import fit_quality, score_quality
+from featurelab.llm.ranked_search import index_documents, search
 from featurelab.llm.staging import corpus_table, fold, labelled_sample
 from featurelab.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from featurelab.llm.vector_search import nearest_vectors
@@ -89,6 +91,16 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "tokens.n_bytes", "tokens.n_tokens", (F.col("tokens.n_tokens") > 2048).alias("over_limit"))
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in eight clusters, after ten rounds of averaging."""
+    return cluster_vectors(corpus_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, rare words counting more."""
+    return search(index_documents(corpus_table(spark, data_dir, "documents")), corpus_table(spark, data_dir, "benchmark"))
+
+
 def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text rules for every document and for its source."""
     return apply_host_rules(corpus_table(spark, data_dir, "documents"))
