@@ -8,6 +8,8 @@ counts per source follow the multivariate hypergeometric distribution and add up
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,17 +58,20 @@ def split_slots(slots: DataFrame, levels: int, seed: int) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-    weights: tuple[float, ...] = (5, 2, 1), most: int = 3, blocks: int = 64, levels: int = 4, seed: int = 7,
+    weights: tuple[float, ...] = (5, 2, 1), most: int = 3, block_rows: int = 5000, shard_words: int = 16_000_000, seed: int = 7,
 ) -> DataFrame:
     """How often each document enters the mixture, and where.
 
     Returns one row per input row: ``key``, ``size`` (words), ``source``, ``source_size``, ``target``, ``copies``,
-    ``taken`` (``copies * size``) and ``shards`` (the output shard of each copy). Documents stay whole. The
+    ``taken`` (``copies * size``) and ``shards`` (the output shard of each copy). A source has at least 64 blocks, of about ``block_rows`` rows or less,
+    and the mixture at least 16 shards, of about ``shard_words`` words or less. Documents stay whole. The
     last, partial pass over a source takes whole blocks in order, and documents of one more until the target is
     nearest; then one document that fits the remaining difference best is added or left out. Null texts have size 0; a source without words has target 0. Reruns give the same mixture.
     """
-    block = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(blocks)).cast("int")
-    sized = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size")).withColumn("block", block), "mixing")
+    sized = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size")), "mixing")
+    rows, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    blocks, levels = max(64, rows // block_rows), max(4, ceil(log2(max(words, 1) / shard_words)))
+    sized = sized.withColumn("block", F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(blocks)).cast("int"))
     in_blocks = stored(sized.groupBy("source", "block").agg(F.sum("size").alias("words")), "mixing")
     targets = source_targets(in_blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0).cast("int")
@@ -91,17 +96,21 @@ def mix_sources(
     extra = drawn.withColumn("extra", (F.col("middle") <= F.col("gap")).cast("int")).drop("middle")
     chosen = stored(rows.where("not part").withColumn("extra", F.col("whole").cast("int")).unionByName(extra), "mixing")
 
-    # what one more or one less document of the last pass can mend
-    error = chosen.groupBy("of").agg((F.first("target") - F.sum((F.col("passes") + F.col("extra")) * F.col("size"))).alias("missing"))
-    swaps = chosen.where(f"passes + 1 <= {int(most)}").select("of", "row", "size", "extra").withColumnRenamed("of", "source").join(error, F.col("source").eqNullSafe(F.col("of")))
+    # a document stands in the slots dealt to its block, but for the last one if the cut leaves it out
+    slots = F.coalesce("shards", F.array().cast("array<int>"))
+    left_out = (F.col("part") & (F.col("extra") == 0)).cast("int")
+    chosen = chosen.withColumn("shards", F.slice(slots, F.lit(1), F.size(slots) - left_out)).withColumn("copies", F.size("shards"))
+
+    # what one more or one less document of the last pass can mend; equally good ones by a hash of the key, whatever the file they stand in
+    error = chosen.groupBy("of").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing"))
+    swaps = chosen.where(f"passes + 1 <= {int(most)}").select("of", "row", "key", "size", "extra").withColumnRenamed("of", "source").join(error, F.col("source").eqNullSafe(F.col("of")))
     change = F.when(F.col("extra") == 0, 1).otherwise(-1)
     after = F.abs(F.col("missing") - change * F.col("size"))
-    mended = swaps.where(after < F.abs("missing")).groupBy("source").agg(F.min(F.struct(after.alias("after"), F.col("row"), change.alias("change"))).alias("best"))
+    order = F.struct(after.alias("after"), F.xxhash64("key", F.lit(seed + 2)).alias("drawn"), "key", "size", "row", change.alias("change"))
+    mended = swaps.where(after < F.abs("missing")).groupBy("source").agg(F.min(order).alias("best"))
     final = chosen.join(mended.select("best.row", "best.change"), "row", "left")
-    copies = F.col("passes") + F.col("extra") + F.coalesce("change", F.lit(0))
-    # a document added last may have no slot of its own
+    # a document added last has no slot of its own
     spare = F.array(F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << levels)).cast("int"))
-    return final.select(
-        F.col("key").alias(key), "size", "source", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).cast("long").alias("taken"),
-        F.slice(F.concat(F.coalesce("shards", F.array().cast("array<int>")), spare), F.lit(1), copies).alias("shards"),
-    )
+    shards = F.when(F.col("change") > 0, F.concat("shards", spare)).when(F.col("change") < 0, F.slice("shards", F.lit(1), F.col("copies") - 1)).otherwise(F.col("shards"))
+    final = final.withColumn("shards", shards).withColumn("copies", F.size("shards"))
+    return final.select(F.col("key").alias(key), "size", "source", "source_size", "target", "copies", (F.col("copies") * F.col("size")).cast("long").alias("taken"), "shards")

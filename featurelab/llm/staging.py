@@ -29,8 +29,16 @@ def fold(key: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = 50_000, key: str = "doc_id", text: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
-    """``(text, label)`` and the columns ``also`` of at most ``rows`` labelled keys, drawn by a hash; of repeated labels the largest counts."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = 50_000, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(text, label)`` of at most ``rows`` labelled keys, drawn by a hash; of repeated labels the largest counts."""
     known = labels.where(F.col(label).isNotNull()).groupBy(key).agg(F.max(label).alias("label"))
     drawn = known.orderBy(F.xxhash64(key), key).limit(rows)
-    return docs.select(key, text, *also).join(F.broadcast(drawn), key).select(F.col(text).alias("text"), "label", *also)
+    return docs.select(key, text).join(F.broadcast(drawn), key).select(F.col(text).alias("text"), "label")
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the table has a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.llm.charlm import SPACE, CharModel
@@ -28,7 +28,6 @@ EDGES = ".,;:?!\"'()[]{}<>#*$%&|-_~=/\\"
 PATHS = re.compile(r"[#%&=<>/\\]+")  # signs that never stand for letters: each part between them is read alone
 MARKS = re.compile(r"[^\w$@!|+(€*']|_")
 SWAP, DROP_REPEAT, KEEP_SIGN = 0.5, 0.5, 12.0  # prices in nats
-BEAM = 12
 
 
 @dataclass
@@ -36,49 +35,47 @@ class Restorer:
     """Reads words back to letters; remembers words it has seen."""
 
     chars: CharModel
-    known: dict[int, dict[str, tuple[str, ...]]] = field(default_factory=dict)
+    plain: dict[str, str] = field(default_factory=dict)
+    decoded: dict[tuple[int, str], str] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
-        return {"chars": self.chars, "known": {}}
+        return {"chars": self.chars, "plain": {}, "decoded": {}}
 
-    def group(self, text: str, lang: str | None) -> int:
-        """Which of the character models reads a text: that of its language, or the one that fits it best."""
-        groups = self.chars.groups
-        if (lang or "") in groups:
-            return groups.index(lang or "")
-        return int(self.chars.cross_entropy([text])[0][0].argmin()) if len(groups) > 1 else 0
+    def group(self, text: str) -> int:
+        """Which of the character models fits a text best."""
+        return int(self.chars.cross_entropy([text])[0][0].argmin()) if len(self.chars.groups) > 1 else 0
 
-    def words(self, text: str, lang: str | None = None) -> set[str]:
+    def words(self, text: str) -> set[str]:
         """The distinct words of a text, restored."""
-        group = self.group(text, lang)
-        known = self.known.setdefault(group, {})
-        if len(known) > 200_000:
-            known.clear()
+        if len(self.plain) > 200_000:
+            self.plain.clear()
+        if len(self.decoded) > 50_000:
+            self.decoded.clear()
         out: set[str] = set()
+        hidden: set[str] = set()
         for raw in {*text.split(), *SPACED.findall(text)}:
-            found = known.get(raw)
+            found = self.plain.get(raw)
             if found is None:
-                found = known[raw] = self._read(raw, group)
-            out.update(found)
+                own, disguised = _read(raw)
+                if disguised:
+                    hidden.update(disguised)
+                    out.update(own)
+                    continue
+                found = self.plain[raw] = " ".join(own)
+            if " " in found:
+                out.update(found.split())
+            else:
+                out.add(found)
+        if hidden:
+            group = self.group(text)
+            for word in hidden:
+                found = self.decoded.get((group, word))
+                if found is None:
+                    found = self.decoded[group, word] = self.decode(word, group)
+                out.update(found.split())
         out.discard("")
         return out
 
-    def _read(self, raw: str, group: int) -> tuple[str, ...]:
-        """The words of a string without white space or of a spaced-out one."""
-        word = raw.strip(EDGES).lower()
-        if word.isalpha() and not re.search(r"(.)\1\1", word) and not re.match(r"[$@!|+]\w", raw):
-            return (word,)
-        plain = {w for w in MARKS.split(word) if len(w) > 1 and w.isalpha()}
-        return tuple(sorted(plain.union(*(self._restored(part, group).split() for part in PATHS.split(raw)))))
-
-    def _restored(self, raw: str, group: int) -> str:
-        # a sign at the edge may be a letter, so only plain marks are cut before decoding
-        word = raw.strip(".,;:?\"'").rstrip("!.,;:?").lower()
-        letters = sum(c.isalpha() for c in word)
-        if letters < 2 or re.search(r"([$*!|])\1", word) or 3 * letters < len([c for c in word if c not in SEPARATORS]):
-            return raw.strip(EDGES).lower()
-        return self.decode(word, group)
-
     def decode(self, word: str, group: int = 0) -> str:
         """The cheapest reading, words apart; states of the search are the last three letters."""
         # two equal letters are spelling, three are not
@@ -112,7 +109,7 @@ class Restorer:
                 total = cost if code is None else cost + price
                 if state not in found or total < found[state][0]:
                     found[state] = (total, text)
-            states = dict(sorted(found.items(), key=lambda s: (s[1][0], s[0]))[:BEAM])
+            states = found
         chain, letters = min(states.values(), key=lambda s: s[0])[1], []
         while chain:
             chain, letter = chain
@@ -120,39 +117,53 @@ class Restorer:
         return "".join(reversed(letters))
 
 
+def _read(raw: str) -> tuple[set[str], list[str]]:
+    """The plain words of a string without white space or of a spaced-out one, and the parts of it that may be disguised."""
+    word = raw.strip(EDGES).lower()
+    if word.isalpha() and not re.search(r"(.)\1\1", word) and not re.match(r"[$@!|+]\w", raw):
+        return {word}, []
+    plain, disguised = {w for w in MARKS.split(word) if len(w) > 1 and w.isalpha()}, []
+    for part in PATHS.split(raw):
+        # a sign at the edge may be a letter, so only plain marks are cut before decoding
+        word = part.strip(".,;:?\"'").rstrip("!.,;:?").lower()
+        letters = sum(c.isalpha() for c in word)
+        if letters < 2 or re.search(r"([$*!|])\1", word) or 3 * letters < len([c for c in word if c not in SEPARATORS]):
+            plain.update(part.strip(EDGES).lower().split())
+        else:
+            disguised.append(word)
+    return plain, disguised
+
+
 @dataclass
 class ToxicityModel:
     restorer: Restorer
     weights: dict[str, float]
     prior: float
 
-    def score(self, text: str | None, lang: str | None = None) -> float:
-        total = self.prior + sum(self.weights.get(w, 0.0) for w in self.restorer.words(text or "", lang))
+    def score(self, text: str | None) -> float:
+        total = self.prior + sum(self.weights.get(w, 0.0) for w in self.restorer.words(text or ""))
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def _lang(name: str | None) -> Column:
-    return F.coalesce(F.col(name).cast("string") if name else F.lit(None), F.lit(""))
-
-
-def fit_toxicity(labelled: DataFrame, chars: CharModel, text: str = "text", label: str = "label", evidence: float = 12.0, lang: str | None = None) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, chars: CharModel, text: str = "text", label: str = "label", evidence: float = 12.0) -> ToxicityModel:
     """Weigh words by the documents with labels 0 and 1 that hold them.
 
     A word counts if it is more frequent in toxic documents and its log-likelihood ratio is at least ``evidence``.
     Copies of one text would make its harmless words look toxic, so of texts with the same label and the same
     smallest five-word shingle one is learned from. Words are counted on Spark; those of two or more toxic
-    documents reach the driver, so pass a bounded sample. ``lang`` names the column with the group of ``chars`` that each text belongs to.
+    documents reach the driver, so pass a bounded sample.
     """
     shared = labelled.sparkSession.sparkContext.broadcast(Restorer(chars))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             least = [int(s[0]) - (1 << 63) if len(s) else None for s in map(shingles, batch["text"])]
-            yield pd.DataFrame({"label": batch["label"], "least": pd.array(least, "Int64"), "words": [sorted(shared.value.words(t or "", g)) for t, g in zip(batch["text"], batch["lang"])]})
+            yield pd.DataFrame({"label": batch["label"], "least": pd.array(least, "Int64"), "words": [sorted(shared.value.words(t or "")) for t in batch["text"]]})
 
-    rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).cast("string").alias("text"), _lang(lang).alias("lang")).where("label in (0, 1)")
+    rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).cast("string").alias("text")).where("label in (0, 1)")
     read_rows = rows.mapInPandas(read, "label int, least long, words array<string>")
     held = stored(read_rows.groupBy("label", "least").agg(F.min("words").alias("words")).drop("least"), "toxicity")
+    shared.unpersist()
     sizes = {r["label"]: r["count"] for r in held.groupBy("label").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     own = held.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good")).where("bad >= 2").toPandas()
@@ -180,13 +191,16 @@ def _best_cut(total: np.ndarray, bad: np.ndarray, n: np.ndarray, least: float =
     return float(max(least, (cuts[best] + below.max()) / 2)) if len(below) else float(cuts[best])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score", lang: str | None = None) -> DataFrame:
-    """Add ``into``: the probability that a whole text is toxic. Null and empty texts get the score of a text without toxic words."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:
+    """Add ``into``: the probability that a whole text is toxic; a column of that name is replaced.
+
+    Null and empty texts get the score of a text without toxic words. Only the text counts: it chooses the characters it is read with.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, langs in batches:
-            yield pd.Series([shared.value.score(t, g) for t, g in zip(texts, langs)], dtype=float)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([shared.value.score(t) for t in texts], dtype=float)
 
-    return docs.withColumn(into, score(docs[text].cast("string"), _lang(lang)))
+    return docs.withColumn(into, score(docs[text].cast("string")))
