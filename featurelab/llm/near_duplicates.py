@@ -80,11 +80,18 @@ class MinHash:
         return out
 
 
+def _frames(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames: what is derived from texts takes several times their room."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows].copy()
+
+
 def fingerprints(docs: DataFrame, key: str, text: str, hashes: MinHash, width: int) -> DataFrame:
     """Per document: ``n_shingles``, two hashes of the whole set, and a key for each band (null without words)."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _frames(batches):
             rows, minima = [], np.empty((len(batch), len(hashes.a)), np.uint32)
             for place, content in enumerate(batch["text"]):
                 own = shingles(content, width)
@@ -193,7 +200,7 @@ def confirmed(docs: DataFrame, key: str, text: str, groups: DataFrame, least: in
     member = groups.join(blocks, "component").select("node", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _frames(batches):
             sets = [shingles(t, width) for t in batch.pop("text")]
             yield batch.assign(items=[s.tobytes() for s in sets], sign=[hashes.minima(s).astype(np.uint8).tobytes() for s in sets])
 

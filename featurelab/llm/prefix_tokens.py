@@ -133,25 +133,6 @@ class _Apart(dict):
         return fits
 
 
-class PartSteps(WordMemory):
-    """What each character adds to the tokens of a part that the tokenizer never splits further."""
-
-    def __init__(self, merges: MergeTable, split: regex.Pattern):
-        super().__init__()
-        self.merges, self.split = merges, split
-
-    def find(self, part: str) -> bytes:
-        if part[0] == "'" and len(part) > 2 and part[1:].isalpha():
-            # an ending such as 've is one part only when it is whole
-            totals = [sum(sum(self.merges.steps(p)) for p in self.split.findall(part[:n])) for n in range(len(part))]
-            return _bytes([b - a for a, b in pairwise([*totals, sum(self.merges.steps(part))])])
-        steps = self.merges.steps(symbols(part))
-        if part.isascii():
-            return _bytes(steps)
-        ends = accumulate(len(c.encode()) for c in part)
-        return _bytes([sum(steps[a:b]) for a, b in pairwise([0, *ends])])
-
-
 class PrefixCounter(WordMemory):
     """What each character of a word adds to the number of tokens."""
 
@@ -161,11 +142,7 @@ class PrefixCounter(WordMemory):
         model = self.reader.spec["model"]
         if model.get("end_of_word_suffix") != WORD_END:
             raise ValueError(f"{tokenizer_file} does not mark word ends with {WORD_END}")
-        self.parts = PartSteps(MergeTable(model["vocab"], model["merges"]), self.reader.split)
-
-    def make_room(self) -> None:
-        super().make_room()
-        self.parts.make_room()
+        self.merges = MergeTable(model["vocab"], model["merges"])
 
     def find(self, word: str) -> bytes:
         out, start = b"", 0
@@ -179,16 +156,31 @@ class PrefixCounter(WordMemory):
     def _plain(self, word: str) -> bytes:
         """The steps of a word without special strings."""
         parts = self.reader.parts(word)
+        if parts == [word]:
+            return self._part(word)
         if parts is not None:
-            return b"".join(map(self.parts.__getitem__, parts))
+            # a part alone is a word that is not split further
+            return b"".join(map(self.__getitem__, parts))
         # a letter and its marks may become one character, and one character two
         whole = regex.findall(r"\X", word)
         read = [self.reader.tokenizer.normalizer.normalize_str(c) for c in whole]
         shown = "".join(read)
-        steps = np.frombuffer(b"".join(self.parts[shown[a:b]] for _, (a, b) in self.reader.tokenizer.pre_tokenizer.pre_tokenize_str(shown)), np.int8)
+        steps = np.frombuffer(b"".join(self._part(shown[a:b]) for _, (a, b) in self.reader.tokenizer.pre_tokenizer.pre_tokenize_str(shown)), np.int8)
         ends = accumulate(map(len, read))
         return b"".join(_bytes([int(steps[a:b].sum())] + [0] * (len(c) - 1)) for c, (a, b) in zip(whole, pairwise([0, *ends])))
 
+    def _part(self, part: str) -> bytes:
+        """The steps of what the tokenizer never splits further."""
+        if part[0] == "'" and len(part) > 2 and part[1:].isalpha():
+            # an ending such as 've is one part only when it is whole
+            totals = [sum(sum(self.merges.steps(p)) for p in self.reader.split.findall(part[:n])) for n in range(len(part))]
+            return _bytes([b - a for a, b in pairwise([*totals, sum(self.merges.steps(part))])])
+        steps = self.merges.steps(symbols(part))
+        if part.isascii():
+            return _bytes(steps)
+        ends = accumulate(len(c.encode()) for c in part)
+        return _bytes([sum(steps[a:b]) for a, b in pairwise([0, *ends])])
+
     def steps(self, text: str) -> np.ndarray:
         """What each character of a text adds to its number of tokens."""
         out = np.zeros(len(text), np.int8)

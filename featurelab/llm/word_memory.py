@@ -30,7 +30,7 @@ def split_words(text: str) -> list[str]:
 class WordMemory(dict):
     """Results as bytes for the words seen lately; subclasses say how to find one. Long words are not kept."""
 
-    most_words, longest = 400_000, 64
+    most_words, longest = 500_000, 64
 
     def __init__(self) -> None:
         super().__init__()
@@ -86,32 +86,22 @@ def symbols(part: str) -> str:
     return part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(BYTE_SYMBOLS)
 
 
-class PartIds(WordMemory):
-    def __init__(self, reader: WordReader):
-        super().__init__()
-        self.model = reader.tokenizer.model
-
-    def find(self, part: str) -> bytes:
-        return array("I", [t.id for t in self.model.tokenize(symbols(part))]).tobytes()
-
-
 class WordIds(WordMemory):
     """The token ids of words, as 32-bit numbers."""
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
         self.reader = WordReader(tokenizer_file)
-        self.parts = PartIds(self.reader)
-
-    def make_room(self) -> None:
-        super().make_room()
-        self.parts.make_room()
+        self.model = self.reader.tokenizer.model
 
     def find(self, word: str) -> bytes:
         parts = self.reader.parts(word)
         if parts is None:
             return array("I", self.reader.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self.parts.__getitem__, parts))
+        if parts == [word]:
+            return array("I", [t.id for t in self.model.tokenize(symbols(word))]).tobytes()
+        # a part alone is a word that is not split further
+        return b"".join(map(self.__getitem__, parts))
 
 
 @lru_cache(maxsize=1)
