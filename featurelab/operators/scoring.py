@@ -104,12 +104,15 @@ class KernelModel:
             return np.zeros(0)
         # Exact terms: distances from differences, so equal vectors give exactly 1.
         if self.kernel == "rbf":
-            out = np.empty(len(x))
-            for start in range(0, len(x), 2048):
-                blk = x[start : start + 2048]
-                diff = blk[:, None, :] - self.sv[None, :, :]
-                k = np.exp(-float(self.gamma) * np.einsum("ijk,ijk->ij", diff, diff))
-                out[start : start + 2048] = k @ self.coef
+            out = np.zeros(len(x))
+            # neither many rows nor many support vectors make a large array
+            step = max(1, (1 << 21) // (256 * max(x.shape[1], 1)))
+            for start in range(0, len(x), step):
+                blk = x[start : start + step]
+                for at in range(0, len(self.sv), 256):
+                    diff = blk[:, None, :] - self.sv[None, at : at + 256, :]
+                    k = np.exp(-float(self.gamma) * np.einsum("ijk,ijk->ij", diff, diff))
+                    out[start : start + step] += k @ self.coef[at : at + 256]
             return out - self.bias
         return (x @ self.sv.T) @ self.coef - self.bias
 
@@ -212,16 +215,15 @@ class TreeArrays:
         return paths
 
 
-def vote(labels: list) -> tuple[str | None, int]:
-    """Most frequent label; ties go to the smallest label in code-point order."""
-    counts: dict = {}
-    for lab in labels:
-        if lab is not None:
-            counts[lab] = counts.get(lab, 0) + 1
-    if not counts:
-        return None, 0
-    best = min(counts.items(), key=lambda kv: (-kv[1], kv[0]))
-    return best[0], best[1]
+def vote(per_tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Most frequent label of each row and its votes; ties go to the smallest label in code-point order. None does not vote."""
+    names = sorted({label for label in per_tree.ravel().tolist() if label is not None})
+    if not names:
+        return np.full(len(per_tree), None, object), np.zeros(len(per_tree), np.int64)
+    counts = np.stack([(per_tree == name).sum(1) for name in names], axis=1)
+    best = counts.argmax(1)
+    votes = counts[np.arange(len(per_tree)), best]
+    return np.where(votes > 0, np.array(names, object)[best], None), votes
 
 
 def forest_vote_frame(forests: dict[str, TreeArrays], mid: pd.Series, feats: pd.Series) -> pd.DataFrame:
@@ -234,8 +236,7 @@ def forest_vote_frame(forests: dict[str, TreeArrays], mid: pd.Series, feats: pd.
         idx = np.flatnonzero((mid == name).to_numpy())
         x = _stack(feats.iloc[idx])
         per_tree = np.stack([model.label[model.walk(x, root)] for root in model.roots], axis=1)
-        for j, r in enumerate(idx):
-            labels[r], votes[r] = vote(list(per_tree[j]))
+        labels[idx], votes[idx] = vote(per_tree)
     return pd.DataFrame({"label": labels, "n_votes": votes.astype("int32")})
 
 
