@@ -24,6 +24,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand rows to Python workers in batches of ``rows`` from now on: texts are long, and workers keep the room of their largest batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def fold(key: str, folds: int) -> Column:
     """A stable fold number from 0 to ``folds - 1`` for each key."""
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
