@@ -6,7 +6,7 @@ import numpy as np
 import datetime as dt
 from pyspark.sql import functions as F
 
-from featurelab.operators.svm import KernelProduct, fit_kernel_svm, fit_linear_svm, project_box_equality
+from featurelab.operators.svm import fit_kernel_svm, fit_linear_svm, linear_dual_alphas
 from featurelab.sources.tables import FEATURE_SETS, MODEL_VECTORS, MODELS, OBSERVATIONS, SCORE_REQUESTS, TREE_NODES
 from featurelab.streaming.ingest import clean_table, run_ingest
 from featurelab.streaming.scoring import ModelBank, read_results, run_scoring
@@ -20,6 +20,15 @@ def svm_rows(spark, n=150, d=3, seed=0):
     return df, x, y
 
 
+def project_box_equality(v, y, c, iters=200):
+    """The nearest point with ``0 ≤ α ≤ C`` and ``Σαy = 0``, by bisection."""
+    lo, hi = -(np.abs(v).max() + c + 1.0), np.abs(v).max() + c + 1.0
+    for _ in range(iters):
+        mid = (lo + hi) / 2
+        lo, hi = (mid, hi) if y @ np.clip(v - mid * y, 0.0, c) > 0 else (lo, mid)
+    return np.clip(v - (lo + hi) / 2 * y, 0.0, c)
+
+
 def dual_optimum(q, y, c, rounds=6000):
     """Reference: accelerated projected gradient on the dual in plain NumPy."""
     step = 1.0 / np.linalg.eigvalsh(q).max()
@@ -44,24 +53,38 @@ def test_linear_svm_reaches_the_minimum(spark):
     assert fit.objective >= best * (1 - 1e-6) - 1e-12
 
 
+def test_linear_svm_on_badly_scaled_columns(spark):
+    df, x, y = svm_rows(spark)
+    wide = df.withColumn("features", F.expr("array(features[0] * 1e5 + 3e6, features[1], features[2] * 1e-3, 7.0)"))
+    fit = fit_linear_svm(spark, wide, 4, 1e-4)
+    assert fit.converged and fit.gap <= 1e-5
+    w = np.array([[v * 1e5 + 3e6, p, q * 1e-3, 7.0] for v, p, q in x])
+    reached = 5e-5 * fit.weights @ fit.weights + np.maximum(0, 1 - y * (w @ fit.weights - fit.bias)).mean()
+    assert abs(fit.objective - reached) < 1e-6
+
+
+def test_linear_multipliers_solve_the_dual(spark):
+    df, x, y = svm_rows(spark)
+    fit = fit_linear_svm(spark, df, 3, c=1.0)
+    alpha = np.array([r["alpha"] for r in linear_dual_alphas(df, fit, 1.0).orderBy("obs_id").collect()])
+    q = np.outer(y, y) * (x @ x.T)
+    best = dual_optimum(q, y, 1.0)
+    assert alpha.min() >= 0 and alpha.max() <= 1 and abs(alpha @ y) < 1e-6
+    assert abs(alpha.sum() - 0.5 * alpha @ q @ alpha - best) <= 1e-4 * abs(best)
+
+
 def test_kernel_svm_dual_reaches_the_optimum(spark):
     df, x, y = svm_rows(spark, n=80)
-    from featurelab.operators.ordered import dense_index
-
-    indexed = dense_index(df.withColumn("g", F.lit(0)), ["g"], "obs_id", name="_idx").orderBy("_idx")
-    rows = indexed.collect()
-    xs = np.array([r.features for r in rows])
-    ys = np.array([r.y for r in rows])
-    product = KernelProduct(spark, indexed, xs, "rbf", 1.0)
-    try:
-        fit = fit_kernel_svm(product, ys, 1.0)
-    finally:
-        product.close()
-    k = np.exp(-((xs[:, None] - xs[None]) ** 2).sum(-1))
-    best = dual_optimum(np.outer(ys, ys) * k, ys, 1.0)
-    assert abs(fit.objective - best) <= 1e-4 * abs(best)
-    assert np.all(fit.alphas >= -1e-12) and np.all(fit.alphas <= 1 + 1e-12)
-    assert abs(fit.alphas @ ys) < 1e-6
+    k = np.exp(-((x[:, None] - x[None]) ** 2).sum(-1))
+    best = dual_optimum(np.outer(y, y) * k, y, 1.0)
+    # also when few rows at a time are solved for
+    for working_set in (2000, 10):
+        fit = fit_kernel_svm(spark, df, "rbf", 1.0, working_set=working_set)
+        alpha = np.array([r["alpha"] for r in fit.multipliers.orderBy("obs_id").collect()])
+        assert fit.converged and abs(fit.objective - best) <= 1e-4 * abs(best)
+        assert alpha.min() >= 0 and alpha.max() <= 1 and abs(alpha @ y) < 1e-6
+        free = (alpha > 1e-3) & (alpha < 1 - 1e-3)
+        assert abs(fit.bias - (k @ (alpha * y) - y)[free].mean()) < 1e-3
 
 
 def test_ingest_stream_survives_a_restart(spark, tmp_path):
