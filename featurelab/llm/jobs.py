@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelab.llm.chat_format import conversation_digests, format_conversations
 from featurelab.llm.charlm import fit_char_model
 from featurelab.llm.host_rules import apply_host_rules
 from featurelab.llm.html_text import extract_text
@@ -32,6 +33,13 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "language.lang_pred", "language.score", "language.rejected")
 
 
+def conversation_checksums(messages: DataFrame) -> DataFrame:
+    """Format the conversations of plain ``conv_id, turn, role, text`` rows and describe each as read back from the output."""
+    parts = F.array(F.struct(F.lit("text").alias("type"), F.col("text")))
+    found = conversation_digests(format_conversations(messages.withColumn("parts", parts)))
+    return found.withColumn("conv", F.col("conv").cast("long")).withColumnRenamed("conv", "conv_id")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingle sets are at least 85 % alike, and which document of each stays."""
     return near_duplicates(corpus_table(spark, data_dir, "documents"), least=85)
