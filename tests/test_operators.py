@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from featurelab.operators.clustering import fit_kmeans, nearest_rows, reseed_and_average, assign, silhouettes
 from featurelab.operators.decomposition import fld_fit_table, pca_fit_table, pca_project, scatter_matrix_table, explained_variance_table
-from featurelab.operators.sampling import bootstrap_weights, draw_without_replacement
+from featurelab.operators.sampling import bootstrap_rows, bootstrap_weights, draw_without_replacement
 from featurelab.operators.scoring import gaussian_matrix, KernelModel
 from featurelab.operators.splits import best_candidates, candidate_gains, majority_label
-from featurelab.operators.trees import TreeParams, grow_forest
+from featurelab.operators.trees import Tree, TreeParams, grow_forest
 from featurelab.plans.observation_jobs import jl_bound
 from featurelab.plans.scoring_jobs import dual_objective_table
 
@@ -249,8 +249,8 @@ def test_tree_matches_brute_force(spark, tmp_path):
     x = np.round(rng.normal(size=(120, 3)), 1)
     y = ((x[:, 0] + x[:, 1] > 0).astype(int) + (x[:, 2] > 0.5).astype(int)) % 3
     names = ["b", "a", "c"]
-    df = spark.createDataFrame([(0, i, x[i].tolist(), int(y[i]), 1) for i in range(120)], "tree_id int, obs_id long, features array<double>, _cls int, _w long")
-    nodes = grow_forest(spark, df, names, 3, TreeParams(max_depth=4), str(tmp_path / "levels")).collect()
+    df = spark.createDataFrame([(x[i].tolist(), int(y[i]), [0]) for i in range(120)], "features array<double>, _cls int, trees array<int>")
+    nodes = grow_forest(spark, df, {0: Tree(names, 3, TreeParams(max_depth=4))}, str(tmp_path / "levels")).collect()
     want = brute_tree(x, y, names, max_depth=4)
     got = {r.node_id: ("leaf", r.leaf_label) if r.feature is None else ("split", r.feature, r.threshold) for r in nodes}
     assert got == want
@@ -260,9 +260,9 @@ def test_tree_restart_resumes_the_same_tree(spark, tmp_path):
     rng = np.random.RandomState(2)
     x = np.round(rng.normal(size=(80, 2)), 1)
     y = (x[:, 0] > 0).astype(int)
-    df = spark.createDataFrame([(0, i, x[i].tolist(), int(y[i]), 1) for i in range(80)], "tree_id int, obs_id long, features array<double>, _cls int, _w long")
-    first = sorted(map(tuple, grow_forest(spark, df, ["n", "p"], 2, TreeParams(), str(tmp_path / "a")).collect()))
-    again = sorted(map(tuple, grow_forest(spark, df, ["n", "p"], 2, TreeParams(), str(tmp_path / "a")).collect()))
+    df = spark.createDataFrame([(x[i].tolist(), int(y[i]), [0]) for i in range(80)], "features array<double>, _cls int, trees array<int>")
+    first = sorted(map(tuple, grow_forest(spark, df, {0: Tree(["n", "p"], 2)}, str(tmp_path / "a")).collect()))
+    again = sorted(map(tuple, grow_forest(spark, df, {0: Tree(["n", "p"], 2)}, str(tmp_path / "a")).collect()))
     assert first == again
 
 
@@ -272,9 +272,10 @@ def test_forest_is_the_same_on_any_partitioning(spark, tmp_path, parts):
     x = np.round(rng.normal(size=(60, 4)), 1)
     y = (x[:, 0] > x[:, 1]).astype(int)
     base = spark.createDataFrame([("s", i, x[i].tolist(), int(y[i])) for i in range(60)], "fs string, obs_id long, features array<double>, _cls int")
-    w = bootstrap_weights(spark, base.select("fs", "obs_id").repartition(parts), ["fs"], "obs_id", 3, seed=1)
-    rows = w.join(base, ["fs", "obs_id"]).select(F.col("replicate").alias("tree_id"), "obs_id", "features", "_cls", F.col("weight").cast("long").alias("_w"))
-    nodes = sorted(map(tuple, grow_forest(spark, rows, ["n", "p"], 4, TreeParams(features_per_node=2, seed=9), str(tmp_path / f"f{parts}")).collect()))
+    rows = bootstrap_rows(spark, base.repartition(parts), ["fs"], "obs_id", 3, seed=1)
+    assert sum(len(r.trees) for r in rows.collect()) == 3 * 60
+    trees = {i: Tree(["n", "p"], 4, TreeParams(features_per_node=2, seed=9)) for i in range(3)}
+    nodes = sorted(map(tuple, grow_forest(spark, rows, trees, str(tmp_path / f"f{parts}")).collect()))
     if not hasattr(test_forest_is_the_same_on_any_partitioning, "seen"):
         test_forest_is_the_same_on_any_partitioning.seen = nodes
     assert nodes == test_forest_is_the_same_on_any_partitioning.seen
