@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.llm.charlm import CharModel, fit_char_model
+from featurelab.llm.staging import stored
 
 UNKNOWN = "und"
 STEADY = 400  # codes after which a text's cross-entropy hardly depends on its length any more
@@ -41,13 +42,12 @@ class LanguageModel:
         return names, np.where(empty, 0.0, 1 / odds), strange | empty
 
 
-def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", calibration_rows: int = 20_000, margin: float = 2.5) -> LanguageModel:
+def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", margin: float = 2.5) -> LanguageModel:
     """Learn a language from every row with a text and a language.
 
-    All rows are counted. The rejection bound is calibrated on about ``calibration_rows`` rows
-    of each language, chosen by a hash of the text: a text is rejected if its cross-entropy lies
-    further above its language's median than ``margin`` times the 99.5 % point of that language's
-    own texts (wider for short texts).
+    All rows are counted, and all set the rejection bound: a text is rejected if its cross-entropy
+    lies further above its language's median than ``margin`` times the 99.5 % point of that
+    language's own texts (wider for short texts).
     """
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     chars = fit_char_model(known, F.col("text"), F.col("lang"))
@@ -62,16 +62,14 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
                 mine = entropy[np.arange(len(own)), own["lang"].map(at).to_numpy()]
                 yield pd.DataFrame({"lang": own["lang"].to_numpy(), "h": mine, "n": size})[size > 0]
 
-    # a language with few rows is measured on all of them
-    share = known.groupBy("lang").agg((F.lit(1e6 * calibration_rows) / F.count("*")).alias("share"))
-    some = known.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share")).select("text", "lang")
-    measured = some.mapInPandas(measure, "lang string, h double, n long")
+    # stored, as both the median and the distances from it are read from it
+    measured = stored(known.mapInPandas(measure, "lang string, h double, n long"), "language-bounds")
     usual = measured.groupBy("lang").agg(F.expr("percentile_approx(h, 0.5)").alias("usual"))
     above = (F.col("h") - F.col("usual")) * F.sqrt(F.least("n", F.lit(STEADY)))
     bounds = measured.join(F.broadcast(usual), "lang").groupBy("lang").agg(F.first("usual").alias("usual"), F.percentile_approx(above, 0.995).alias("spread"))
     found = {r["lang"]: (r["usual"], r["spread"]) for r in bounds.collect()}
     shared.unpersist()
-    # only a language whose drawn texts all lack letters has no bound
+    # only a language whose texts all lack letters has no bound
     pairs = np.array([found.get(g, (0.0, np.inf)) for g in chars.groups], float).reshape(-1, 2)
     return LanguageModel(chars, pairs[:, 0], margin * np.maximum(pairs[:, 1], 1.0))
 

@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from featurelab.llm.staging import stored
 
 
+GRAPH_ROWS = 128  # rows compared with the whole sample at once; this bounds the memory of a fit
+
+
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
     """Row numbers of the ``k`` rows with the largest inner product, for each row."""
     k = min(k, len(x) - 1)
     out = np.zeros((len(x), k), np.int64)
-    for at in range(0, len(x), 1024):
-        near = x[at : at + 1024] @ x.T
-        near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
-        out[at : at + 1024] = np.argpartition(-near, k - 1, axis=1)[:, :k] if k else 0
+    for at in range(0, len(x), GRAPH_ROWS):
+        near = x[at : at + GRAPH_ROWS] @ -x.T
+        near[np.arange(len(near)), np.arange(at, at + len(near))] = np.inf
+        out[at : at + GRAPH_ROWS] = np.argpartition(near, k - 1, axis=1)[:, :k] if k else 0
     return out
 
 
@@ -89,6 +92,13 @@ def fit_classifier(x: np.ndarray, shares: np.ndarray, hidden: int = 128, epochs:
     return Classifier(layers)
 
 
+def part_shares(parts: np.ndarray, levels: int) -> np.ndarray:
+    """Which share of each row's ``parts`` every part makes up."""
+    size = 1 << levels
+    cells = np.arange(len(parts))[:, None] * size + parts
+    return np.bincount(cells.ravel(), minlength=len(parts) * size).reshape(-1, size) / parts.shape[1]
+
+
 @dataclass
 class LearnedPartitions:
     scale: float
@@ -110,11 +120,9 @@ def fit_partitions(x: np.ndarray, levels: int, neighbours: int = 20) -> LearnedP
     """Fit parts and both classifiers to a sample of vectors."""
     scale = np.sqrt(x.shape[1]) / max(float(np.sqrt((x**2).sum(1).mean())), 1e-300)
     graph = neighbour_graph(x, neighbours)
-    every = np.eye(1 << levels)
-    place = fit_classifier(x * scale, every[balanced_parts(graph, levels)])
+    place = fit_classifier(x * scale, part_shares(balanced_parts(graph, levels)[:, None], levels))
     placed = place.probability(x * scale).argmax(1)
-    shares = every[placed[graph]].mean(1) if graph.shape[1] else every[placed]
-    return LearnedPartitions(scale, place, fit_classifier(x * scale, shares))
+    return LearnedPartitions(scale, place, fit_classifier(x * scale, part_shares(placed[graph] if graph.shape[1] else placed[:, None], levels)))
 
 
 def usable(vector: Column) -> Column:

@@ -3,6 +3,7 @@
 import collections
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -20,7 +21,7 @@ from featurelab.llm.near_duplicates import near_duplicates
 from featurelab.llm.packing import Piece, SumOfSquaresPacker, pack_documents
 from featurelab.llm.quality import fit_quality, score_quality
 from featurelab.llm.toxicity import Restorer, fit_toxicity, score_toxicity
-from featurelab.llm.vector_search import nearest_vectors
+from featurelab.llm.vector_search import nearest_vectors, neighbour_graph, part_shares
 
 DOCS = "doc_id long, text string, source string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -236,7 +237,7 @@ def test_an_unknown_language_is_rejected(spark):
     # made up for the test: three spellings of one vocabulary; the third is not learned, the second is rare
     second, third = str.maketrans("aeiou", "eioua"), str.maketrans("aeioulnr", "ouaeirln")
     rows = [(t, "en") for t in invented(2000)] + [(t.translate(second), "xx") for t in invented(20, seed=9)]
-    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"), calibration_rows=100)
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
     assert np.isfinite(model.spread).all()
     texts = invented(40, seed=11)
     tests = spark.createDataFrame([(t, 0) for t in texts] + [(t.translate(third), 1) for t in texts], "text string, strange int")
@@ -252,3 +253,26 @@ def test_empty_tables(spark):
     labelled = none.withColumn("label", F.lit(1))
     assert score_toxicity(none, fit_toxicity(labelled, fit_char_model(none, F.col("text"), F.lit("all")))).count() == 0
     assert score_quality(none, fit_quality(labelled)).count() == 0
+
+
+def test_the_rejection_bound_comes_from_all_texts(spark):
+    texts = invented(24, seed=5)
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").crossJoin(spark.range(2000)).select("text", F.lit("en").alias("lang"))
+    model = fit_language_model(rows, margin=1.0)
+    entropy, size = model.chars.cross_entropy(texts)
+    usual = np.sort(entropy[:, 0])[11]
+    assert model.usual[0] == pytest.approx(usual)
+    assert model.spread[0] == pytest.approx(max(1.0, ((entropy[:, 0] - usual) * np.sqrt(np.minimum(size, 400))).max()))
+
+
+def test_partitions_are_fitted_in_little_memory():
+    x = np.random.default_rng(2).normal(size=(6000, 8))
+    tracemalloc.start()
+    graph = neighbour_graph(x, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+    near = x[:50] @ x.T
+    near[np.arange(50), np.arange(50)] = -np.inf
+    assert (np.sort(graph[:50], 1) == np.sort(np.argsort(-near, 1)[:, :5], 1)).all()
+    assert part_shares(np.array([[0, 0, 3, 1], [2, 2, 2, 2]]), 2).tolist() == [[0.5, 0.25, 0, 0.25], [0, 0, 1, 0]]
