@@ -69,7 +69,8 @@ def _shard(keys: list, terms: list[bytes], of: list[np.ndarray], times: list[np.
 
 
 def index_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", shard_characters: int = 16_000_000) -> DataFrame:
-    """Write the index of whole texts and read it back: one row for each shard of about ``shard_characters`` characters.
+    """Write the index of whole texts and read it back: one row for each shard of about ``shard_characters`` characters,
+    in a file of its own.
 
     Null texts have no terms. Repeated rows are indexed each time. No row is shuffled.
     """
@@ -105,7 +106,7 @@ def index_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
             yield flush()
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    return stored(rows.mapInArrow(index, schema), "search-index")
+    return stored(rows.mapInArrow(index, schema), "search-index", rows_per_file=1)
 
 
 @dataclass

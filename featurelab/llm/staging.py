@@ -12,15 +12,16 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
 
     Cuts the lineage, and spares a second run of costly text work when a table
-    is used twice. The files survive the loss of executors.
+    is used twice. The files survive the loss of executors. Rows of many megabytes need a
+    small ``rows_per_file``: a file's rows are held together when it is written and read. 0 sets no limit.
     """
     spark = df.sparkSession
     path = new_run_path(spark, job)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -106,3 +106,9 @@ def test_search_without_rows(spark):
     assert search(index_documents(docs), asked).count() == 0
     some = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     assert search(index_documents(some), asked.limit(0)).columns == search(index_documents(some), asked).columns == ["item_id", "rank", "doc_id", "score"]
+
+
+def test_each_shard_has_a_file_of_its_own(spark):
+    docs = spark.createDataFrame([(i, f"word{i} " * 50) for i in range(60)], "doc_id long, text string").coalesce(1)
+    index = index_documents(docs, shard_characters=3000)
+    assert len(index.inputFiles()) == index.count() > 3
