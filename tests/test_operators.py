@@ -195,6 +195,15 @@ def test_bootstrap_replicates_have_exactly_n_draws_and_ignore_partitioning(spark
     assert abs(share - (1 - 1 / math.e)) < 0.05
 
 
+@pytest.mark.parametrize("draw", [bootstrap_weights, bootstrap_rows])
+def test_bootstrap_draws_are_never_broadcast(spark, draw):
+    rows = spark.createDataFrame([("s", i) for i in range(200)], "fs string, obs_id long")
+    drawn = draw(spark, rows, ["fs"], "obs_id", 5, seed=7)
+    drawn.collect()
+    final_plan = drawn._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin [fs" in final_plan
+
+
 def test_draws_without_replacement_are_distinct_and_uniform(spark):
     rows = spark.createDataFrame([("s", i) for i in range(20)], "fs string, obs_id long")
     hits = np.zeros(20)
