@@ -11,6 +11,7 @@ from featurelab.operators.decomposition import fld_fit_table, pca_fit_table, pca
 from featurelab.operators.sampling import bootstrap_rows, bootstrap_weights, draw_without_replacement
 from featurelab.operators.scoring import gaussian_matrix, KernelModel
 from featurelab.operators.splits import best_candidates, candidate_gains, majority_label
+from featurelab.operators import trees
 from featurelab.operators.trees import Tree, TreeParams, grow_forest
 from featurelab.plans.observation_jobs import jl_bound
 from featurelab.plans.scoring_jobs import dual_objective_table
@@ -265,6 +266,22 @@ def test_tree_matches_brute_force(spark, tmp_path):
     assert got == want
 
 
+@pytest.mark.parametrize("criterion", ["entropy", "gini"])
+def test_large_and_small_nodes_split_alike(spark, tmp_path, monkeypatch, criterion):
+    rng = np.random.RandomState(8)
+    x = np.round(rng.normal(size=(150, 3)), 1)
+    y = (x[:, 0] > 0).astype(int) + (x[:, 1] + x[:, 2] > 0.4)
+    drawn = [sorted(rng.randint(0, 3, size=4).tolist()) for _ in x]
+    df = spark.createDataFrame([(v.tolist(), int(c), t) for v, c, t in zip(x, y, drawn)], "features array<double>, _cls int, trees array<int>")
+    grown = {}
+    for limit in (trees.NODE_ROWS_IN_TASK, 60, 0):
+        monkeypatch.setattr(trees, "NODE_ROWS_IN_TASK", limit)
+        wanted = {i: Tree(["n", "p", "q"], 3, TreeParams(criterion, max_depth=3, features_per_node=2, seed=i)) for i in range(3)}
+        grown[limit] = sorted(map(tuple, grow_forest(spark, df, wanted, str(tmp_path / f"limit{limit}")).collect()), key=str)
+    assert len(grown[0]) > 9
+    assert all(nodes == grown[0] for nodes in grown.values())
+
+
 def test_tree_restart_resumes_the_same_tree(spark, tmp_path):
     rng = np.random.RandomState(2)
     x = np.round(rng.normal(size=(80, 2)), 1)
