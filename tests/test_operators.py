@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from featurelab.operators.clustering import fit_kmeans, nearest_rows, reseed_and_average, assign, silhouettes
 from featurelab.operators.decomposition import fld_fit_table, pca_fit_table, pca_project, scatter_matrix_table, explained_variance_table
+from featurelab.operators.ordered import top_k
 from featurelab.operators.sampling import bootstrap_rows, bootstrap_weights, draw_without_replacement
 from featurelab.operators.scoring import gaussian_matrix, KernelModel
 from featurelab.operators.splits import best_candidates, candidate_gains, majority_label
-from featurelab.operators import trees
+from featurelab.operators import sampling, trees
 from featurelab.operators.trees import Tree, TreeParams, grow_forest
 from featurelab.plans.observation_jobs import jl_bound
 from featurelab.plans.scoring_jobs import dual_objective_table
@@ -266,6 +267,21 @@ def test_tree_matches_brute_force(spark, tmp_path):
     assert got == want
 
 
+def test_large_draws_rank_only_rows_of_low_hash(spark, monkeypatch):
+    rows = spark.createDataFrame([(g, i) for i in range(3000) for g in ("s", None)] + [("few", 1)], "fs string, obs_id long").repartition(4)
+    few = sorted(map(str, draw_without_replacement(rows, ["fs"], "obs_id", 40, 3).collect()))
+    ranked = []
+
+    def count_ranked(df, *args, **kwargs):
+        ranked.append(df.count())
+        return top_k(df, *args, **kwargs)
+
+    monkeypatch.setattr(sampling, "top_k", count_ranked)
+    monkeypatch.setattr(sampling, "LIMITED_DRAWS", 10)
+    assert sorted(map(str, draw_without_replacement(rows, ["fs"], "obs_id", 40, 3).collect())) == few
+    assert len(few) == 81 and ranked[0] < 100
+
+
 @pytest.mark.parametrize("criterion", ["entropy", "gini"])
 def test_large_and_small_nodes_split_alike(spark, tmp_path, monkeypatch, criterion):
     rng = np.random.RandomState(8)
