@@ -18,10 +18,11 @@ def stored(df: DataFrame, job: str, rows_per_file: int = 0) -> DataFrame:
     Cuts the lineage, and spares a second run of costly text work when a table
     is used twice. The files survive the loss of executors. Rows of many megabytes need a
     small ``rows_per_file``: a file's rows are held together when it is written and read. 0 sets no limit.
+    Texts take much less room with Zstandard than with Parquet's usual compression.
     """
     spark = df.sparkSession
     path = new_run_path(spark, job)
-    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
