@@ -75,13 +75,20 @@ def read_versions(spark: SparkSession, state_root: str, below_batch: int | None
     return df.drop("batch")
 
 
+def versions_by_reading(spark: SparkSession, state_root: str) -> DataFrame:
+    """All versions, those of a reading together, in more tasks than the session's number if the table is large."""
+    versions = read_versions(spark, state_root)
+    parts = 2 * versions.rdd.getNumPartitions()
+    return versions.repartition(parts, "obs_id") if parts > int(spark.conf.get("spark.sql.shuffle.partitions")) else versions
+
+
 def clean_table(spark: SparkSession, state_root: str, feature_sets: DataFrame) -> DataFrame:
     """The clean feature table as of the last committed batch."""
-    return clean_observations(read_versions(spark, state_root), feature_sets)
+    return clean_observations(versions_by_reading(spark, state_root), feature_sets)
 
 
 def quarantine_table(spark: SparkSession, state_root: str, feature_sets: DataFrame) -> DataFrame:
-    return quarantined_observations(read_versions(spark, state_root), feature_sets)
+    return quarantined_observations(versions_by_reading(spark, state_root), feature_sets)
 
 
 def moments_of(clean: DataFrame) -> DataFrame:
@@ -100,7 +107,7 @@ def moments_updater(feature_sets: DataFrame):
     """After each batch, write the moments of the clean table as of that batch under ``<state>/moments``."""
 
     def update(spark: SparkSession, state_root: str, batch_id: int) -> None:
-        current = clean_observations(read_versions(spark, state_root), feature_sets)
+        current = clean_observations(versions_by_reading(spark, state_root), feature_sets)
         moments_of(current).write.mode("overwrite").parquet(f"{state_root.rstrip('/')}/moments/batch={batch_id:09d}")
 
     return update
