@@ -1,5 +1,8 @@
 """Fitting the deployed models anew, publishing them and scoring from what was published."""
 
+from datetime import datetime
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,8 +10,9 @@ from pyspark.sql import functions as F
 from featurelab.operators.scoring import KernelModel, vote
 from featurelab.plans.common import tables
 from featurelab.plans.projection_jobs import pca_fit
-from featurelab.plans.refit_jobs import refit_models, score_with
+from featurelab.plans.refit_jobs import Refit, refit_models, score_with
 from featurelab.sources.requests import first_deliveries, scorable_requests
+from featurelab.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +50,28 @@ def test_published_components_are_those_of_the_fit(spark, sf0001, refitted):
     assert np.allclose([r["vec"] for r in vectors], [r["loadings"] for r in fitted])
 
 
+def test_models_are_fitted_at_the_same_time(spark, monkeypatch, tmp_path):
+    start, names = datetime(2026, 3, 2), ["rp_a", "rp_b", "rp_c"]
+    rows = {
+        "feature_sets": [("made_up", 2, ["a"], True, None, start)],
+        "models": [(name, "random_projection", "made_up", 1, None, None, None, 7, start) for name in names],
+    }
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    meet, seen = Barrier(len(names)), {}
+
+    def fit(self, model):
+        # no fit goes on before all have begun, and each keeps the job properties that it set
+        spark.sparkContext.setLocalProperty("fitted", model.model_id)
+        meet.wait(60)
+        seen[model.model_id] = spark.sparkContext.getLocalProperty("fitted")
+
+    monkeypatch.setattr(Refit, "fit", fit)
+    releases, failed = refit_models(spark, str(tmp_path), str(tmp_path / "run"))
+    assert seen == {name: name for name in names} and failed.count() == 0
+    assert sorted(r["model_id"] for r in releases.load()[0].collect()) == names
+
+
 def test_votes_and_margins_of_many_rows():
     labels = np.array([["b", "a", None], ["b", "b", "a"], [None, None, None]], object)
     names, votes = vote(labels)
