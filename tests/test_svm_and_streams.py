@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from featurelab.operators.svm import fit_kernel_svm, fit_linear_svm, linear_dual_alphas
 from featurelab.sources.tables import FEATURE_SETS, MODEL_VECTORS, MODELS, OBSERVATIONS, SCORE_REQUESTS, TREE_NODES
-from featurelab.streaming.ingest import clean_table, run_ingest
+from featurelab.streaming.ingest import clean_table, run_ingest, versions_by_reading, versions_path
 from featurelab.streaming.scoring import ModelBank, read_results, run_scoring
 
 
@@ -144,3 +144,20 @@ def test_requests_are_scored_once_however_late(spark, tmp_path):
     assert (got[1].scores, got[2].scores) == ([2.0], [8.0]) and len(got[3].scores) == 2
     assert (got[4].margin, got[4].predicted) == (-2.0, -1) and (got[5].margin, got[5].predicted) == (-1.5, -1)
     assert (got[6].label, got[7].label, got[7].n_votes) == ("a", "b", 2)
+
+
+def test_large_version_tables_are_merged_in_more_tasks(spark, tmp_path):
+    start = dt.datetime(2026, 3, 2)
+    rows = [(i % 50, "made_up", None, start, start + dt.timedelta(days=i), [float(i)], 0, "a", 1) for i in range(200)]
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.createDataFrame(rows, OBSERVATIONS).repartition(files).write.parquet(f"{versions_path(str(tmp_path))}/batch=0")
+    sets = spark.createDataFrame([("made_up", 1, ["a"], True, None, start)], FEATURE_SETS)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")  # each file is read by a task of its own, as large ones are
+    try:
+        merged = versions_by_reading(spark, str(tmp_path))
+        assert merged.rdd.getNumPartitions() == 2 * files
+        assert merged.select("obs_id", F.spark_partition_id()).distinct().count() == 50
+        assert sorted(r["features"][0] for r in clean_table(spark, str(tmp_path), sets).collect()) == list(range(150, 200))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
